@@ -1,0 +1,22 @@
+"""The arrival layer against its reference SQL on the stored tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from headway.plans import arrivals as jobs
+from headway.plans import sql
+from tests.conftest import assert_same, data_root
+
+SCALES = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["silver_arrivals_batch", "window_reliability", "window_totals"])
+def test_matches_reference_sql(spark, scale, name):
+    data_dir = os.path.join(data_root(), scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
+    assert_same(getattr(jobs, name)(spark, data_dir), sql.load(name), data_dir)
