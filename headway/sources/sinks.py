@@ -19,7 +19,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     spark = df.sparkSession
-    written = spark.read.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
     n = written.count()
     if expected_rows is not None and n != expected_rows:
         raise RuntimeError(f"{path}: wrote {n} rows, expected {expected_rows}")
