@@ -28,4 +28,6 @@ def load(name: str, _seen: tuple[str, ...] = ()) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Names of the jobs with reference SQL (fragments start with an underscore)."""
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))

@@ -1,22 +1,5 @@
 -- One row per train arrival at a station, built with lag and a running sum.
-WITH kept AS (
-    SELECT *, try_cast(expected_arrival AS TIMESTAMPTZ) AS expected_ts
-    FROM bronze_arrivals
-    WHERE vehicle_id <> '000' AND event_type = 'arrival'
-),
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY line_id, vehicle_id, naptan_id, event_ts
-        ORDER BY ingested_at NULLS LAST, time_to_station NULLS LAST, id NULLS LAST,
-                 schema_version NULLS LAST, event_type NULLS LAST, station_name NULLS LAST,
-                 line_name NULLS LAST, platform_name NULLS LAST, current_location NULLS LAST,
-                 towards NULLS LAST, expected_arrival NULLS LAST, time_to_live NULLS LAST,
-                 mode_name NULLS LAST, direction NULLS LAST, destination_name NULLS LAST,
-                 destination_naptan_id NULLS LAST, "date" NULLS LAST, "hour" NULLS LAST
-    ) AS rn
-    FROM kept
-),
-preds AS (SELECT * FROM ranked WHERE rn = 1),
+WITH preds AS ({_kept_predictions}),
 flagged AS (
     SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL
                      OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > 600000000
