@@ -1,0 +1,17 @@
+-- Kept bronze rows at or behind the watermark of the 10-second micro-batch they arrive in.
+WITH k AS (
+    SELECT *, epoch_us(ingested_at) // 10000000 AS batch
+    FROM bronze_arrivals
+    WHERE vehicle_id <> '000' AND event_type = 'arrival' AND ingested_at IS NOT NULL
+),
+b AS (SELECT batch, max(event_ts) AS newest FROM k GROUP BY batch),
+m AS (
+    SELECT batch,
+           make_timestamptz((epoch_us(max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING
+                                                          AND 1 PRECEDING)) // 1000) * 1000)
+             - INTERVAL 2 MINUTE AS watermark
+    FROM b
+)
+SELECT k.* EXCLUDE (batch), m.watermark
+FROM k JOIN m USING (batch)
+WHERE k.event_ts <= m.watermark

@@ -1,0 +1,32 @@
+"""Which rows a streamed job drops as late, given its trigger interval and watermark delay."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+
+def late_rows(kept: DataFrame, trigger_seconds: int = 10, delay_seconds: int = 120) -> DataFrame:
+    """Rows that reach a watermarked stream at or behind its watermark.
+
+    Rows are taken to arrive in micro-batches of ``trigger_seconds`` of
+    ingest time. The watermark a batch runs under is the newest event time
+    of all earlier batches, cut to the millisecond, minus the delay; a row
+    whose event time is at or before it is dropped by the stream's dedupe,
+    although bronze keeps it. Each batch is reduced to its newest event time
+    (a partial aggregation), a running maximum over those few rows gives
+    every batch its watermark, and the rows are matched to it by batch.
+    Rows without an ingest time are not assigned to a batch.
+    Output: the late rows with ``watermark`` added.
+    """
+    batch_us = trigger_seconds * 1_000_000
+    rows = kept.filter(F.col("ingested_at").isNotNull()).withColumn(
+        "_batch", F.floor(F.unix_micros("ingested_at") / F.lit(batch_us)))
+    newest = rows.groupBy("_batch").agg(F.max("event_ts").alias("_newest"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per trigger interval of history: ordered in one task by design.
+    marks = newest.select(
+        "_batch",
+        (F.timestamp_millis(F.floor(F.unix_micros(F.max("_newest").over(earlier)) / 1000))
+         - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
+    joined = rows.join(F.broadcast(marks), "_batch")
+    return joined.filter(F.col("event_ts") <= F.col("watermark")).drop("_batch")
