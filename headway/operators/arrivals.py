@@ -10,6 +10,8 @@ from headway.operators.dedupe import keep_first
 
 ENTRY_KEY = list(config.ENTRY_KEY)
 PREDICTION_KEY = list(config.PREDICTION_KEY)
+# The columns the arrival job reads: the key, the survivor order, the forecast.
+PREDICTION_COLUMNS = PREDICTION_KEY + ["ingested_at", "time_to_station", "id", "expected_arrival"]
 
 
 def split_unattributable(df: DataFrame, placeholder: str = config.PLACEHOLDER_VEHICLE
@@ -60,11 +62,10 @@ def build_arrivals(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP
     sorts one key's raw rows.
     """
     gap_us = gap_seconds * 1_000_000
-    ts_us = F.unix_micros("event_ts")
     buckets = (
         predictions
         .filter(F.col("event_ts").isNotNull())
-        .withColumn("_bucket", F.floor(ts_us / F.lit(gap_us)))
+        .withColumn("_bucket", F.expr(f"unix_micros(event_ts) div {gap_us}"))
         .groupBy(*ENTRY_KEY, "_bucket")
         .agg(
             F.min("event_ts").alias("_first_ts"),
@@ -126,9 +127,13 @@ def add_delay(df: DataFrame) -> DataFrame:
 
 
 def kept_predictions(bronze: DataFrame) -> DataFrame:
-    """Bronze rows reduced to the predictions the arrival job works on."""
+    """Bronze rows reduced to the predictions the arrival job works on.
+
+    Only the columns the job reads are kept before the dedupe, so the scan
+    reads 8 of the 22 bronze columns and the shuffle carries only those.
+    """
     kept, _ = split_unattributable(bronze)
-    return dedupe_predictions(add_expected_ts(kept))
+    return dedupe_predictions(add_expected_ts(kept.select(*PREDICTION_COLUMNS)))
 
 
 def arrivals_from_predictions(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP_SECONDS,

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def _bucket(ts: str, seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000))
+    # Integer division keeps bucket edges exact at microsecond precision.
+    return F.expr(f"unix_micros(`{ts}`) div {seconds * 1_000_000}")
 
 
 def gap_runs(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int) -> DataFrame:

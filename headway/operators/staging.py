@@ -76,6 +76,19 @@ def earliest_predictions(staged: DataFrame, placeholder: str = config.PLACEHOLDE
     return first.select(key.alias("prediction_key"), *staged.columns)
 
 
+def prediction_keys(staged: DataFrame, placeholder: str = config.PLACEHOLDER_VEHICLE) -> DataFrame:
+    """The ``prediction_key`` of every distinct prediction, without choosing survivors.
+
+    For tests that only look at the key this is a hash aggregation on the
+    four key columns; no row needs to be sorted or carried whole.
+    """
+    v = F.col("vehicle_id")
+    keys = (staged.filter(v.isNotNull() & (v != placeholder))
+            .select(*config.PREDICTION_KEY).distinct())
+    return keys.select(prediction_key(F.col("line_id"), F.col("vehicle_id"), F.col("naptan_id"),
+                                      F.col("event_ts")).alias("prediction_key"))
+
+
 def sample_raw(raw_loads: DataFrame, n: int = 5) -> DataFrame:
     """A few typed fields read from the raw table; which rows is not specified."""
     v = F.try_parse_json(F.col("raw"))

@@ -75,15 +75,11 @@ def sample_raw(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return stg.sample_raw(_raw(spark, data_dir), n)
 
 
-def _predictions(spark, data_dir) -> DataFrame:
-    return stg.earliest_predictions(_staged(spark, data_dir))
-
-
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of eight staging columns and of the prediction key."""
     staged = _staged(spark, data_dir)
     return (quality.null_counts(staged, "staging", quality.STAGING_NOT_NULL)
-            .unionByName(quality.null_counts(stg.earliest_predictions(staged), "predictions",
+            .unionByName(quality.null_counts(stg.prediction_keys(staged), "predictions",
                                              ["prediction_key"])))
 
 
@@ -91,7 +87,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated row fingerprints in staging and repeated prediction keys."""
     staged = _staged(spark, data_dir)
     return (quality.repeated_values(staged, "staging", "row_fingerprint")
-            .unionByName(quality.repeated_values(stg.earliest_predictions(staged), "predictions",
+            .unionByName(quality.repeated_values(stg.prediction_keys(staged), "predictions",
                                                  "prediction_key")))
 
 
@@ -126,7 +122,7 @@ def quality_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """
     prepare(spark)
     staged = overwrite_table(_staged(spark, data_dir), run_dir(spark, "staging_snapshot"))
-    preds = stg.earliest_predictions(staged)
+    preds = stg.prediction_keys(staged)
     lines = read_named(spark, data_dir, "line_catalog")
     rows = []
     nulls = (quality.null_counts(staged, "staging", quality.STAGING_NOT_NULL)
