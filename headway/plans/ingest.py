@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway import config, schemas
 from headway.operators import ingest, profiling
-from headway.operators.compaction import compact
+from headway.operators.compaction import compact, plan_compaction
 from headway.session import prepare, run_dir
 from headway.sources.messages import read_message_batch, read_message_stream
 from headway.sources.sinks import overwrite_table
-from headway.sources.tables import read_quarantine, table_path
+from headway.sources.tables import read_quarantine, spread_for_parsing, table_path
 from headway.streaming.bronze import BronzePaths, stream_bronze
 from headway.streaming.triggers import AVAILABLE_NOW, run_to_end
 
@@ -74,7 +74,7 @@ def disruption_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, paths.bronze, "disruptions")
 
 
-def bronze_backfill_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_backfill_batch(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Bounded batch read of all retained arrival messages into a partitioned bronze table.
 
     Gives the same multiset of rows as the stream. The quarantined text is
@@ -85,7 +85,7 @@ def bronze_backfill_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, msg_schema, _ = FEEDS["arrivals"]
     root = run_dir(spark, "backfill_arrivals")
     messages = read_message_batch(spark, topic, format="parquet", path=messages_path(data_dir))
-    parsed = ingest.parse_messages(messages, msg_schema)
+    parsed = ingest.parse_messages(spread_for_parsing(messages), msg_schema)
     # Both outputs come from one parse. The parsed rows are kept for the two
     # writes; a lost executor's share is recomputed from the retained messages.
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,7 +94,10 @@ def bronze_backfill_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.quarantine_text(bad).write.mode("overwrite").text(f"{root}/quarantine")
         good = ingest.add_ingest_partitions(good)
         expected = good.count()
-        return overwrite_table(good, f"{root}/bronze", partition_by=("date", "hour"),
+        # Each ingest hour is written by just enough tasks for well-sized files,
+        # instead of every task writing a small file into every hour it holds.
+        sized = plan_compaction(good, ("date", "hour"), rows_per_file)
+        return overwrite_table(sized, f"{root}/bronze", partition_by=("date", "hour"),
                                expected_rows=expected)
     finally:
         parsed.unpersist()

@@ -9,11 +9,12 @@ from headway.operators import payloads as ops
 from headway.session import prepare, run_dir
 from headway.sources.payloads import read_payloads
 from headway.sources.sinks import overwrite_table
-from headway.sources.tables import read_named
+from headway.sources.tables import read_named, spread_for_parsing
 
 
 def _elements(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_payloads(read_named(prepare(spark), data_dir, "api_responses"), feed)
+    responses = read_named(prepare(spark), data_dir, "api_responses").filter(F.col("feed") == feed)
+    return read_payloads(spread_for_parsing(responses), feed)
 
 
 def _arrivals(spark, data_dir):

@@ -18,7 +18,7 @@ from headway.operators.ingest import parse_messages, split_quarantine
 from headway.session import prepare, run_dir
 from headway.sources.messages import read_message_batch
 from headway.sources.sinks import materialize, overwrite_table
-from headway.sources.tables import read_named, table_path
+from headway.sources.tables import read_named, spread_for_parsing, table_path
 from headway.streaming.raw_load import load_raw
 from headway.streaming.triggers import run_to_end
 
@@ -28,7 +28,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stg.stage_arrivals(_raw(spark, data_dir))
+    return stg.stage_arrivals(spread_for_parsing(_raw(spark, data_dir)))
 
 
 def newest_load(raw: DataFrame) -> Column:

@@ -57,3 +57,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS)
     if count_rows_cheaply(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before a CPU-heavy parse, when the input is too coarse.
+
+    A large table arrives in many splits and is parsed in parallel as it is
+    read, so it is returned unchanged. An input in fewer splits than the
+    cluster has cores (a small table, or one file that cannot be split) would
+    otherwise be parsed by a handful of tasks; it is dealt round-robin over
+    the cores first, which costs a shuffle of exactly that small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
