@@ -1,0 +1,171 @@
+"""Exact percentiles that never gather a whole group in one task.
+
+Spark's exact ``percentile`` keeps every distinct value of a group and
+merges them in one task. That is fine for whole seconds, but unbounded for
+microsecond measurements over a very large group. Here each percentile is
+found by rank selection instead:
+
+1. per group, the count and a quantile sketch (bounded memory) bracket each
+   needed rank between two values;
+2. one pass counts the values below each bracket and keeps only the values
+   inside it, a few ten-thousandths of the group;
+3. if a bracket still holds too many values the same step runs again on
+   them; once small, the values in a bracket are ordered and the needed rank
+   is read off.
+
+A bracket that misses its rank (the sketch's error bound makes this
+unexpected) is widened, and at worst replaced by the whole group, so the
+answer is always exact. Interpolation between the two closest ranks is the
+same as Spark's ``percentile`` and SQL's ``percentile_cont``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from headway.sources.tables import broadcast_if_small
+
+# Values one bracket may hold before they are ordered in a single task.
+SMALL_ENOUGH = 2_000_000
+_ATTEMPTS = 3
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with nulls equal, keeping the left side's key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(renamed[f"_r_{k}"])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _brackets(values: DataFrame, keys: list[str], targets: DataFrame, accuracy: int,
+              margin: float) -> DataFrame:
+    """Per target, values ``_a`` and ``_b`` whose ranks enclose ``_rank``, and the
+    counts of values below (``_below``) and inside (``_inside``) the bracket.
+
+    ``targets``: keys + ``_t`` + ``_rank`` (0-based) + ``_q`` (rank / (n - 1)).
+    The sketch is read at a fixed grid of fractions, ``margin`` apart, so
+    each group answers every target whatever its fraction.
+    """
+    steps = max(2, math.ceil(1.0 / margin))
+    grid = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
+    sketch = values.groupBy(*keys).agg(F.percentile_approx("_v", grid, accuracy).alias("_sk"))
+    lo_i = F.floor((F.col("_q") - margin) * steps)
+    hi_i = F.ceil((F.col("_q") + margin) * steps)
+    bounds = _join(targets, sketch, keys).select(
+        *keys, "_t", "_rank",
+        F.when(lo_i < 0, F.lit(None)).otherwise(F.element_at("_sk", (lo_i + 1).cast("int")))
+        .cast("double").alias("_a"),
+        F.when(hi_i > steps, F.lit(None)).otherwise(F.element_at("_sk", (hi_i + 1).cast("int")))
+        .cast("double").alias("_b"))
+    paired = _join(values, broadcast_if_small(bounds), keys)
+    inside = ((F.col("_a").isNull() | (F.col("_v") >= F.col("_a")))
+              & (F.col("_b").isNull() | (F.col("_v") <= F.col("_b"))))
+    counts = paired.groupBy(*keys, "_t").agg(
+        F.count_if(F.col("_a").isNotNull() & (F.col("_v") < F.col("_a"))).alias("_below"),
+        F.count_if(inside).alias("_inside"))
+    return _join(bounds, counts, keys + ["_t"], "left").fillna(0, ["_below", "_inside"])
+
+
+def _candidates(values: DataFrame, keys: list[str], bounds: DataFrame) -> DataFrame:
+    paired = _join(values, broadcast_if_small(bounds.select(*keys, "_t", "_a", "_b")), keys)
+    inside = ((F.col("_a").isNull() | (F.col("_v") >= F.col("_a")))
+              & (F.col("_b").isNull() | (F.col("_v") <= F.col("_b"))))
+    return paired.filter(inside).select(*keys, "_t", "_v")
+
+
+def _select(values: DataFrame, keys: list[str], targets: DataFrame, accuracy: int,
+            previous_widest: float = float("inf")) -> DataFrame:
+    """The value at 0-based rank ``_rank`` of every target: keys + ``_t`` + ``_value``."""
+    margin = 3.0 / accuracy
+    for _ in range(_ATTEMPTS):
+        bounds = _brackets(values, keys, targets, accuracy, margin).cache()
+        hit = (F.col("_rank") >= F.col("_below")) & (F.col("_rank") < F.col("_below") + F.col("_inside"))
+        if bounds.filter(~hit).limit(1).count() == 0:
+            break
+        bounds.unpersist()
+        margin *= 4
+    else:
+        # The sketch missed every time: take the whole group as the bracket.
+        bounds = targets.select(*keys, "_t", "_rank", F.lit(None).cast("double").alias("_a"),
+                                F.lit(None).cast("double").alias("_b"),
+                                F.lit(0).cast("long").alias("_below"),
+                                F.lit(None).cast("long").alias("_inside")).cache()
+    # A bracket whose two ends are equal holds one value only: that is the answer.
+    single = F.coalesce(F.col("_a") == F.col("_b"), F.lit(False))
+    solved = bounds.filter(single).select(*keys, "_t", F.col("_a").alias("_value"))
+    open_bounds = bounds.filter(~single)
+    widest = open_bounds.agg(F.max("_inside")).first()[0]
+    if widest is None and open_bounds.limit(1).count() == 0:
+        return solved
+    widest = float("inf") if widest is None else widest
+    candidates = _candidates(values, keys, open_bounds)
+    local = open_bounds.select(*keys, "_t", (F.col("_rank") - F.col("_below")).alias("_local"))
+    if SMALL_ENOUGH < widest < previous_widest:
+        # Still large and shrinking: each bracket becomes a group with one target.
+        outer = f"_t{len(keys)}"
+        sub_keys = keys + [outer]
+        # The brackets' values are written out: the next round starts from a
+        # short lineage, and a lost executor does not redo the earlier rounds.
+        from headway.session import run_dir
+
+        spark = values.sparkSession
+        path = run_dir(spark, "percentile_candidates")
+        candidates.withColumnRenamed("_t", outer).write.parquet(path)
+        sub_values = spark.read.parquet(path)
+        sizes = sub_values.groupBy(*sub_keys).agg(F.count(F.lit(1)).alias("_m"))
+        # One row per open target, a handful per group: safe to hold on the driver.
+        local_rows = spark.createDataFrame(local.withColumnRenamed("_t", outer).collect(),
+                                           local.withColumnRenamed("_t", outer).schema)
+        sub_targets = _join(local_rows, sizes, sub_keys).select(
+            *sub_keys, F.lit("x").alias("_t"), F.col("_local").alias("_rank"),
+            F.when(F.col("_m") > 1, F.col("_local") / (F.col("_m") - 1)).otherwise(F.lit(0.0)).alias("_q"))
+        picked = _select(sub_values, sub_keys, sub_targets, accuracy, widest)
+        return solved.unionByName(picked.select(*keys, F.col(outer).alias("_t"), "_value"))
+    order = Window.partitionBy(*[F.col(k) for k in keys], F.col("_t")).orderBy("_v")
+    ranked = candidates.withColumn("_local", F.row_number().over(order) - 1)
+    picked = _join(ranked, local, keys + ["_t", "_local"]).select(*keys, "_t", F.col("_v").alias("_value"))
+    return solved.unionByName(picked)
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: Column | str, probs: Sequence[float],
+                      names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """Exact, linearly interpolated percentiles of ``value`` per group ``keys``.
+
+    Returns the keys (null keys form a group) and one double column per
+    name; groups without non-null values are absent.
+    """
+    keys = list(keys)
+    v = F.col(value) if isinstance(value, str) else value
+    values = df.select(*keys, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    whole = not keys
+    if whole:
+        values = values.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    parts = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            q = F.when(F.col("_n") > 1, rank / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+            parts.append(counts.select(*keys, F.lit(f"t{i}{side}").alias("_t"),
+                                       rank.cast("long").alias("_rank"), q.alias("_q")))
+    targets = parts[0]
+    for part in parts[1:]:
+        targets = targets.unionByName(part)
+    picked = _select(values, keys, targets, accuracy)
+    labels = [f"t{i}{s}" for i in range(len(probs)) for s in ("lo", "hi")]
+    wide = picked.groupBy(*keys).pivot("_t", labels).agg(F.first("_value"))
+    out = _join(counts, wide, keys, "left")
+    cols = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        vlo, vhi = F.col(f"t{i}lo"), F.col(f"t{i}hi")
+        cols.append(F.when(lo == hi, vlo).otherwise((hi - pos) * vlo + (pos - lo) * vhi).alias(name))
+    result = out.select(*keys, *cols)
+    return result.drop("_all") if whole else result

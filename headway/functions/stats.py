@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def summary_aggs(value: Column, prefix: str = "", suffix: str = "",
@@ -35,3 +37,43 @@ def summary_aggs(value: Column, prefix: str = "", suffix: str = "",
         p99_col.alias(prefix + p99 + suffix),
         high.alias(prefix + mx + suffix),
     ]
+
+
+def summarize(df: DataFrame, keys: Sequence[str], value: Column,
+              names: tuple[str, ...] = ("n", "min", "avg", "p50", "p99", "max"),
+              approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """One summary row per group ``keys`` (or one row overall), percentiles exact.
+
+    When every group is small enough for one task to hold its distinct
+    values, this is a single aggregation with Spark's exact percentile. A
+    larger group switches the percentiles to rank selection
+    (``exact_percentiles``), which never gathers a group in one task.
+    ``approx=True`` always uses the bounded quantile sketch instead.
+    """
+    from headway.functions.percentiles import SMALL_ENOUGH, exact_percentiles
+
+    keys = list(keys)
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    if approx:
+        return grouped.agg(*summary_aggs(value, approx=True, accuracy=accuracy, names=names))
+    sizes = grouped.agg(F.count(value).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= SMALL_ENOUGH:
+        return grouped.agg(*summary_aggs(value, names=names))
+    n, mn, avg, p50, p99, mx = names
+    base = grouped.agg(F.count(value).alias(n), F.min(value).cast("double").alias(mn),
+                       F.avg(value).alias(avg), F.max(value).cast("double").alias(mx))
+    pct = exact_percentiles(df, keys, value, [0.5, 0.99], [p50, p99], accuracy)
+    if keys:
+        renamed = pct.select(*[F.col(k).alias(f"_p_{k}") for k in keys], p50, p99)
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & base[k].eqNullSafe(renamed[f"_p_{k}"])
+        joined = base.join(renamed, cond, "left")
+    else:
+        # Both sides hold exactly one row; they are combined by a one-row union.
+        joined = base.select("*", F.lit(None).cast("double").alias(p50), F.lit(None).cast("double").alias(p99)) \
+            .unionByName(pct.select(*[F.lit(None).alias(c) for c in (n, mn, avg, mx)], p50, p99),
+                         allowMissingColumns=True) \
+            .agg(*[F.max(c).alias(c) for c in (n, mn, avg, mx, p50, p99)])
+    return joined.select(*keys, n, mn, avg, p50, p99, mx)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from headway import config
-from headway.functions.stats import summary_aggs
+from headway.functions.stats import summarize, summary_aggs
 from headway.functions.times import seconds_between
 from headway.schemas import MESSAGE_COLUMNS
 
@@ -34,13 +34,12 @@ def skew_summary(df: DataFrame, approx: bool = False, accuracy: int = 10_000) ->
     The exact form keeps every distinct skew of the group; ``approx=True``
     uses a quantile sketch whose rank error is at most ``1/accuracy`` of n.
     """
-    return add_skew(df).agg(*summary_aggs(F.col("skew_s"), approx=approx, accuracy=accuracy,
-                                          names=_SUMMARY))
+    return summarize(add_skew(df), [], F.col("skew_s"), names=_SUMMARY, approx=approx, accuracy=accuracy)
 
 
 def skew_by_line(bronze: DataFrame) -> DataFrame:
     """The skew summary per line (null line is one group)."""
-    return add_skew(bronze).groupBy("line_id").agg(*summary_aggs(F.col("skew_s"), names=_SUMMARY))
+    return summarize(add_skew(bronze), ["line_id"], F.col("skew_s"), names=_SUMMARY)
 
 
 _VALUE_SUMMARY = ("n", "min_v", "avg_v", "p50_v", "p99_v", "max_v")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway import config
-from headway.functions.stats import summary_aggs
+from headway.functions.stats import summarize, summary_aggs
 from headway.operators import profiling as prof
 from headway.operators import reliability as rel
 from headway.operators import runs, status
@@ -30,13 +30,16 @@ def skew_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between consecutive predictions of one train at one station, per line."""
-    gaps = consecutive_gaps(kept_predictions(_bronze(spark, data_dir)), list(config.ENTRY_KEY), "event_ts")
-    pct = F.percentile(F.col("gap_s"), F.array(F.lit(0.5), F.lit(0.99)))
-    return gaps.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("n_gaps"), pct.alias("_pct"), F.max("gap_s").alias("max_gap_s"),
-        F.count_if(F.col("gap_s") > F.lit(config.SESSION_GAP_SECONDS)).alias("n_over_10min"),
-    ).select("line_id", "n_gaps", F.get("_pct", 0).alias("p50_gap_s"), F.get("_pct", 1).alias("p99_gap_s"),
-             "max_gap_s", "n_over_10min")
+    gaps = overwrite_table(
+        consecutive_gaps(kept_predictions(_bronze(spark, data_dir)), list(config.ENTRY_KEY), "event_ts"),
+        run_dir(spark, "prediction_gaps"))
+    summary = summarize(gaps, ["line_id"], F.col("gap_s"),
+                        names=("n_gaps", "_min", "_avg", "p50_gap_s", "p99_gap_s", "max_gap_s"))
+    over = gaps.groupBy("line_id").agg(
+        F.count_if(F.col("gap_s") > F.lit(config.SESSION_GAP_SECONDS)).alias("n_over_10min"))
+    joined = summary.join(over.withColumnRenamed("line_id", "_line"),
+                          summary["line_id"].eqNullSafe(F.col("_line")), "left")
+    return joined.select("line_id", "n_gaps", "p50_gap_s", "p99_gap_s", "max_gap_s", "n_over_10min")
 
 
 def lowest_countdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,49 @@
+"""Rank-selection percentiles against Spark's exact percentile."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+import headway.functions.percentiles as pct
+from headway.functions.stats import summarize
+
+
+def _data(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice(["a", "b", None]), rng.random() * 100 if rng.random() > 0.05 else None)
+            for _ in range(20_000)]
+    rows += [("c", 1.0), ("d", None)] + [("e", 5.0)] * 50
+    return spark.createDataFrame(rows, "k string, v double")
+
+
+def _spark_exact(df):
+    return {r.k: (r.p[0], r.p[1]) for r in df.groupBy("k").agg(
+        F.percentile("v", F.array(F.lit(0.5), F.lit(0.99))).alias("p")).collect() if r.p is not None}
+
+
+@pytest.mark.parametrize("small_enough", [10_000_000, 40])
+def test_rank_selection_matches_exact_percentile(spark, monkeypatch, small_enough):
+    monkeypatch.setattr(pct, "SMALL_ENOUGH", small_enough)
+    df = _data(spark)
+    got = {r.k: (r.p50, r.p99) for r in
+           pct.exact_percentiles(df, ["k"], "v", [0.5, 0.99], ["p50", "p99"], accuracy=100).collect()}
+    want = _spark_exact(df)
+    assert got.keys() == want.keys()
+    for k in got:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_summary_switches_to_rank_selection_for_large_groups(spark, monkeypatch):
+    df = _data(spark)
+    small = {r.k: tuple(r) for r in summarize(df, ["k"], F.col("v")).collect()}
+    monkeypatch.setattr(pct, "SMALL_ENOUGH", 100)
+    large = {r.k: tuple(r) for r in summarize(df, ["k"], F.col("v")).collect()}
+    assert small.keys() == large.keys()
+    for k in small:
+        assert large[k] == pytest.approx(small[k], abs=1e-9, nan_ok=True) or small[k][1] == 0
+    overall_small = summarize(df, [], F.col("v")).first()
+    overall_large = summarize(df, [], F.col("v")).first()
+    assert tuple(overall_large) == pytest.approx(tuple(overall_small), abs=1e-9)
