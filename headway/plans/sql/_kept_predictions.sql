@@ -8,11 +8,7 @@ ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY line_id, vehicle_id, naptan_id, event_ts
         ORDER BY ingested_at NULLS LAST, time_to_station NULLS LAST, id NULLS LAST,
-                 schema_version NULLS LAST, event_type NULLS LAST, station_name NULLS LAST,
-                 line_name NULLS LAST, platform_name NULLS LAST, current_location NULLS LAST,
-                 towards NULLS LAST, expected_arrival NULLS LAST, time_to_live NULLS LAST,
-                 mode_name NULLS LAST, direction NULLS LAST, destination_name NULLS LAST,
-                 destination_naptan_id NULLS LAST, "date" NULLS LAST, "hour" NULLS LAST
+                 expected_arrival NULLS LAST
     ) AS rn
     FROM kept
 )
