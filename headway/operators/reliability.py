@@ -140,3 +140,33 @@ def gap_sensitivity(predictions: DataFrame, gap_minutes: Sequence[int] = (5, 10,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def line_reliability_ranking(arrivals: DataFrame) -> DataFrame:
+    """Lines ranked by completed share over all their arrivals (ties by line id).
+
+    One row per line: the mart columns plus ``rank`` (1 = most reliable).
+    The ranking orders one row per line, so it never grows with the data.
+    """
+    from pyspark.sql import Window
+
+    mart = reliability_mart(arrivals, [F.col("line_id")])
+    order = Window.orderBy(F.col("completed_pct").desc_nulls_last(), F.col("line_id").asc_nulls_first())
+    return mart.select(F.rank().over(order).cast("int").alias("rank"), *mart.columns)
+
+
+def station_reliability(arrivals: DataFrame) -> DataFrame:
+    """Reliability per station across all lines, to find stations that hold every line back."""
+    delay = _completed_delay()
+    pct = _delay_percentiles(delay)
+    agg = arrivals.groupBy("naptan_id").agg(
+        F.count_distinct("line_id").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_total"),
+        F.count_if(F.col("completed")).alias("n_completed"),
+        F.avg(delay).alias("avg_delay_s"),
+        pct.alias("_pct"),
+    )
+    return agg.select(
+        "naptan_id", "n_lines", "n_total", "n_completed",
+        (F.lit(100.0) * F.col("n_completed") / F.col("n_total")).alias("completed_pct"),
+        "avg_delay_s", F.get("_pct", 0).alias("p50_delay_s"), F.get("_pct", 1).alias("p99_delay_s"))

@@ -63,6 +63,16 @@ def daily_line_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.daily_line_reliability(silver_arrivals_batch(spark, data_dir))
 
 
+def line_reliability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines ranked by the share of their arrivals that completed, with drift statistics."""
+    return rel.line_reliability_ranking(silver_arrivals_batch(spark, data_dir))
+
+
+def station_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability per station across all the lines that serve it."""
+    return rel.station_reliability(silver_arrivals_batch(spark, data_dir))
+
+
 __all__ = [
     "silver_arrivals_batch", "window_reliability", "window_totals", "unattributable_rows",
     "delay_summary", "gap_sensitivity", "reliability_by_hour_of_day", "daily_line_reliability",
