@@ -199,9 +199,14 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_named(spark, data_dir, "bronze_arrivals")
     _, bad = split_quarantine(parse_messages(_arrival_messages(spark, data_dir),
                                              schemas.ARRIVAL_MESSAGE), schemas.ARRIVAL_MESSAGE)
-    silver = silver_arrivals(bronze)
+    # Both silver counts come from one aggregation, so the arrivals are built once.
+    silver = silver_arrivals(bronze).agg(
+        F.count(F.lit(1)).alias("silver"), F.count_if(F.col("completed")).alias("silver_completed"))
+    silver_rows = silver.select(F.inline(F.array(
+        F.struct(F.lit("silver").alias("layer"), F.col("silver").cast("long").alias("n_rows")),
+        F.struct(F.lit("silver_completed").alias("layer"),
+                 F.col("silver_completed").cast("long").alias("n_rows")))))
     return (audit.layer_count(bronze, "bronze")
             .unionByName(audit.layer_count(bad, "quarantine"))
             .unionByName(audit.layer_count(_raw(spark, data_dir), "raw"))
-            .unionByName(audit.layer_count(silver, "silver"))
-            .unionByName(audit.layer_count(silver, "silver_completed", F.col("completed"))))
+            .unionByName(silver_rows))
