@@ -25,7 +25,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], scratch_path: str,
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_pos"))
-    tagged.write.mode("overwrite").parquet(scratch_path)
+    tagged.write.mode("errorifexists").parquet(scratch_path)
     tagged = spark.read.parquet(scratch_path)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -91,7 +91,7 @@ def bronze_backfill_batch(spark: SparkSession, data_dir: str, rows_per_file: int
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = ingest.split_quarantine(parsed, msg_schema)
-        ingest.quarantine_text(bad).write.mode("overwrite").text(f"{root}/quarantine")
+        ingest.quarantine_text(bad).write.text(f"{root}/quarantine")
         good = ingest.add_ingest_partitions(good)
         expected = good.count()
         # Each ingest hour is written by just enough tasks for well-sized files,

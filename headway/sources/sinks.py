@@ -6,18 +6,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables this process has written; only these may be replaced.
+_WRITTEN_HERE: set[str] = set()
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` for a table this process wrote earlier, else ``errorifexists``.
+
+    Replacing a table deletes its files first, so it is only done to tables
+    written in this run; an existing folder from elsewhere is never removed,
+    and writing over it fails instead.
+    """
+    return "overwrite" if path.rstrip("/") in _WRITTEN_HERE else "errorifexists"
+
+
+def remember_written(path: str) -> None:
+    _WRITTEN_HERE.add(path.rstrip("/"))
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     expected_rows: int | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it read back.
+    """Write the Parquet table at ``path`` (replacing this run's earlier version) and read it back.
 
     The row count is read back from the written files (Parquet footers);
     when ``expected_rows`` is given, a mismatch fails the job.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(write_mode(path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    remember_written(path)
     spark = df.sparkSession
     written = spark.read.schema(df.schema).parquet(path)
     n = written.count()
