@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway import config
 from headway.operators import arrivals as arr
 from headway.operators import reliability as rel
 from headway.session import prepare, run_dir
@@ -71,10 +70,3 @@ def line_reliability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliability per station across all the lines that serve it."""
     return rel.station_reliability(silver_arrivals_batch(spark, data_dir))
-
-
-__all__ = [
-    "silver_arrivals_batch", "window_reliability", "window_totals", "unattributable_rows",
-    "delay_summary", "gap_sensitivity", "reliability_by_hour_of_day", "daily_line_reliability",
-    "config",
-]
