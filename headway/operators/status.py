@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from headway.operators.dedupe import keep_first
+from headway.operators.sequences import carry_forward, next_in_order, previous_in_order
 from headway.sources.tables import broadcast_if_small
 
 _HOUR_US = 3_600_000_000
@@ -21,24 +22,22 @@ def line_status_periods(statuses: DataFrame) -> DataFrame:
     """Per line, the runs of consecutive polls with the same severity.
 
     Each period ends at the first poll of the next one (null for the last),
-    so Good, Minor, Good gives three periods. The ordering is per line over
-    polls, one row per poll, so its size follows the polling history rather
-    than the arrival volume.
+    so Good, Minor, Good gives three periods. A line is a large key, so the
+    previous poll, the period each poll belongs to and the next period are
+    all found per (line, day) with day boundaries stitched from per-day
+    summaries; no task orders a line's whole history.
     """
     polls = polled_severity(statuses)
-    order = Window.partitionBy("line_id").orderBy("ingested_at")
-    changed = F.coalesce(F.lag("status_severity").over(order) != F.col("status_severity"), F.lit(True))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    periods = (polls.withColumn("_new", changed.cast("int"))
-               .withColumn("_period", F.sum("_new").over(running))
-               .groupBy("line_id", "_period")
+    with_prev = previous_in_order(polls, ["line_id"], "ingested_at", ["status_severity"])
+    changed = F.coalesce(F.col("prev_status_severity") != F.col("status_severity"), F.lit(True))
+    starts = with_prev.withColumn("_start", F.when(changed, F.col("ingested_at")))
+    tagged = carry_forward(starts, ["line_id"], "ingested_at", "_start", "period_start")
+    periods = (tagged.groupBy("line_id", "period_start")
                .agg(F.first("status_severity").alias("status_severity"),
-                    F.min("ingested_at").alias("period_start"),
-                    F.count(F.lit(1)).alias("n_polls")))
-    return (periods.withColumn("period_end", F.lead("period_start").over(
-                Window.partitionBy("line_id").orderBy("period_start")))
-            .select("line_id", "status_severity", "period_start", "period_end",
-                    F.col("n_polls").cast("long")))
+                    F.count(F.lit(1)).cast("long").alias("n_polls")))
+    ended = next_in_order(periods, ["line_id"], "period_start", ["period_start"])
+    return ended.select("line_id", "status_severity", "period_start",
+                        F.col("next_period_start").alias("period_end"), "n_polls")
 
 
 def status_intervals(statuses: DataFrame) -> DataFrame:
@@ -49,10 +48,10 @@ def status_intervals(statuses: DataFrame) -> DataFrame:
     """
     top = keep_first(statuses.withColumn("_neg", -F.col("status_severity")),
                      ["line_id", "ingested_at"], ["_neg", "status_severity_description"])
-    order = Window.partitionBy("line_id").orderBy("ingested_at")
-    return top.select("line_id", "status_severity", "status_severity_description",
-                      F.col("ingested_at").alias("status_ts"),
-                      F.lead("ingested_at").over(order).alias("_until"))
+    top = top.select("line_id", "status_severity", "status_severity_description", "ingested_at")
+    nxt = next_in_order(top, ["line_id"], "ingested_at", ["ingested_at"])
+    return nxt.select("line_id", "status_severity", "status_severity_description",
+                      F.col("ingested_at").alias("status_ts"), F.col("next_ingested_at").alias("_until"))
 
 
 def arrivals_with_line_status(arrivals: DataFrame, statuses: DataFrame) -> DataFrame:

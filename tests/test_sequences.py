@@ -74,3 +74,28 @@ def test_windows_near_run_edges_are_flagged(spark):
            for r in edge_truncated_windows(windows, runs).collect()}
     assert got == {"05:50": True, "06:05": True, "06:10": False, "07:45": False, "07:50": True,
                    "07:55": True, "09:00": True}
+
+
+def test_neighbours_and_carry_forward_match_a_sequential_scan(spark):
+    from headway.operators.sequences import carry_forward, next_in_order, previous_in_order
+
+    rng = random.Random(5)
+    rows = []
+    for k in ("a", "b", None):
+        for t in sorted(set(_times(len(str(k)), 60))):
+            rows.append((k, t, rng.choice([None, 1, 2])))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v int")
+    out = carry_forward(next_in_order(previous_in_order(df, ["k"], "ts", ["v", "ts"]), ["k"], "ts", ["v"]),
+                        ["k"], "ts", "v", "last_v").collect()
+    got = {(r.k, naive(r.ts)): (r.prev_v, naive(r.prev_ts) if r.prev_ts else None, r.next_v, r.last_v)
+           for r in out}
+    want = {}
+    for k in ("a", "b", None):
+        seq = sorted((naive(t), v) for kk, t, v in rows if kk == k)
+        last = None
+        for i, (t, v) in enumerate(seq):
+            last = v if v is not None else last
+            prev = seq[i - 1] if i else (None, None)
+            nxt = seq[i + 1][1] if i + 1 < len(seq) else None
+            want[(k, t)] = (prev[1], prev[0], nxt, last)
+    assert got == want
