@@ -19,14 +19,24 @@ def late_rows(kept: DataFrame, trigger_seconds: int = 10, delay_seconds: int = 1
     Output: the late rows with ``watermark`` added.
     """
     batch_us = trigger_seconds * 1_000_000
+    per_hour = max(1, 3600 // trigger_seconds)
     rows = kept.filter(F.col("ingested_at").isNotNull()).withColumn(
-        "_batch", F.floor(F.unix_micros("ingested_at") / F.lit(batch_us)))
-    newest = rows.groupBy("_batch").agg(F.max("event_ts").alias("_newest"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per trigger interval of history: ordered in one task by design.
-    marks = newest.select(
+        "_batch", F.expr(f"unix_micros(ingested_at) div {batch_us}"))
+    newest = (rows.groupBy("_batch").agg(F.max("event_ts").alias("_newest"))
+              .withColumn("_hour", F.expr(f"_batch div {per_hour}")))
+    # The running maximum is taken in two levels: over earlier batches of the
+    # same hour, in parallel per hour, and over earlier hours, whose summaries
+    # (one row per hour of history) are ordered in one task.
+    in_hour = Window.partitionBy("_hour").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    hours = newest.groupBy("_hour").agg(F.max("_newest").alias("_hour_newest"))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("_hour", F.max("_hour_newest").over(before).alias("_earlier_hours"))
+    marks = (newest.withColumn("_same_hour", F.max("_newest").over(in_hour))
+             .join(carried, "_hour", "left")
+             .select("_batch", F.greatest("_same_hour", "_earlier_hours").alias("_seen")))
+    marks = marks.select(
         "_batch",
-        (F.timestamp_millis(F.floor(F.unix_micros(F.max("_newest").over(earlier)) / 1000))
+        (F.timestamp_millis(F.floor(F.unix_micros("_seen") / 1000))
          - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
-    joined = rows.join(F.broadcast(marks), "_batch")
+    joined = rows.join(marks, "_batch")
     return joined.filter(F.col("event_ts") <= F.col("watermark")).drop("_batch")
