@@ -41,7 +41,7 @@ def summary_aggs(value: Column, prefix: str = "", suffix: str = "",
 
 def summarize(df: DataFrame, keys: Sequence[str], value: Column,
               names: tuple[str, ...] = ("n", "min", "avg", "p50", "p99", "max"),
-              approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+              approx: bool = False, accuracy: int = 10_000, written: bool = False) -> DataFrame:
     """One summary row per group ``keys`` (or one row overall), percentiles exact.
 
     When every group is small enough for one task to hold its distinct
@@ -49,13 +49,24 @@ def summarize(df: DataFrame, keys: Sequence[str], value: Column,
     larger group switches the percentiles to rank selection
     (``exact_percentiles``), which never gathers a group in one task.
     ``approx=True`` always uses the bounded quantile sketch instead.
+    ``written=True`` says ``df`` is already a stored table, cheap to read twice.
     """
     from headway.functions.percentiles import SMALL_ENOUGH, exact_percentiles
+    from headway.session import run_dir
 
     keys = list(keys)
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
     if approx:
+        grouped = df.groupBy(*keys) if keys else df.groupBy()
         return grouped.agg(*summary_aggs(value, approx=True, accuracy=accuracy, names=names))
+    # The summarised column is written once: the size check and the
+    # percentile passes then read this narrow table, not the source again.
+    if not written:
+        spark = df.sparkSession
+        path = run_dir(spark, "summary_values")
+        df.select(*keys, value.alias("_value")).write.parquet(path)
+        df = spark.read.parquet(path)
+        value = F.col("_value")
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
     sizes = grouped.agg(F.count(value).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     if largest <= SMALL_ENOUGH:

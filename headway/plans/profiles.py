@@ -34,7 +34,7 @@ def prediction_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame
         consecutive_gaps(kept_predictions(_bronze(spark, data_dir)), list(config.ENTRY_KEY), "event_ts"),
         run_dir(spark, "prediction_gaps"))
     summary = summarize(gaps, ["line_id"], F.col("gap_s"),
-                        names=("n_gaps", "_min", "_avg", "p50_gap_s", "p99_gap_s", "max_gap_s"))
+                        names=("n_gaps", "_min", "_avg", "p50_gap_s", "p99_gap_s", "max_gap_s"), written=True)
     over = gaps.groupBy("line_id").agg(
         F.count_if(F.col("gap_s") > F.lit(config.SESSION_GAP_SECONDS)).alias("n_over_10min"))
     joined = summary.join(over.withColumnRenamed("line_id", "_line"),
