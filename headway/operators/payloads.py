@@ -34,10 +34,27 @@ def _reject(df: DataFrame, reason: Column | str, record: Column) -> DataFrame:
     return df.select("response_id", "feed", r.alias("reason"), F.to_json(record).alias("record"))
 
 
-def known_lines(line_catalog: DataFrame, mode: str = config.POLLED_MODE) -> DataFrame:
-    """Line ids of the polled mode, distinct, marked for broadcast after a size check."""
-    ids = line_catalog.filter(F.col("mode") == mode).select(F.col("line_id").alias("_known_line")).distinct()
-    return broadcast_if_small(ids)
+def enforce_contract(records: DataFrame, required, record: str = "record") -> tuple[DataFrame, DataFrame]:
+    """(ok, rejected): records that carry every ``required`` key, and the rest.
+
+    A key counts as present even when its value is null; only an absent key
+    rejects the record, and only that record.
+    """
+    complete = has_all_keys(F.col(record), required)
+    return records.filter(complete), records.filter(~complete)
+
+
+def filter_known(df: DataFrame, column: Column, allowed: DataFrame, allowed_column: str
+                 ) -> tuple[DataFrame, DataFrame]:
+    """(ok, rejected): rows whose ``column`` is among the allowed values (exact match).
+
+    The allowed list is a dimension; it is broadcast after a size check, so
+    the rows are never shuffled for this lookup when it is small.
+    """
+    values = broadcast_if_small(allowed.select(F.col(allowed_column).alias("_allowed")).distinct())
+    flagged = df.join(values, column == F.col("_allowed"), "left")
+    known = F.col("_allowed").isNotNull()
+    return flagged.filter(known).drop("_allowed"), flagged.filter(~known).drop("_allowed")
 
 
 def normalize_arrivals(elements: DataFrame, line_catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,12 +67,9 @@ def normalize_arrivals(elements: DataFrame, line_catalog: DataFrame) -> tuple[Da
     Output keeps ``response_id`` for accounting.
     """
     rec = F.col("record")
-    line = text_field(rec, "lineId")
-    flagged = (elements
-               .withColumn("_complete", has_all_keys(rec, config.ARRIVAL_REQUIRED_KEYS))
-               .join(known_lines(line_catalog), line == F.col("_known_line"), "left")
-               .withColumn("_known", F.col("_known_line").isNotNull()))
-    ok = flagged.filter(F.col("_complete") & F.col("_known"))
+    complete, incomplete = enforce_contract(elements, config.ARRIVAL_REQUIRED_KEYS)
+    polled = line_catalog.filter(F.col("mode") == config.POLLED_MODE)
+    ok, unknown = filter_known(complete, text_field(rec, "lineId"), polled, "line_id")
     fields = {name: text_field(rec, key).alias(name) for name, key in ARRIVAL_FIELDS}
     arrivals = ok.select(
         "response_id",
@@ -64,8 +78,7 @@ def normalize_arrivals(elements: DataFrame, line_catalog: DataFrame) -> tuple[Da
         F.try_variant_get(rec, "$.timeToStation", "int").alias("time_to_station"),
         *[fields[n] for n, _ in ARRIVAL_FIELDS if n != "line_id"],
     )
-    bad = flagged.filter(~(F.col("_complete") & F.col("_known")))
-    rejected = _reject(bad, F.when(~F.col("_complete"), "missing_key").otherwise("unknown_line"), rec)
+    rejected = _reject(incomplete, "missing_key", rec).unionByName(_reject(unknown, "unknown_line", rec))
     return arrivals, rejected
 
 
@@ -78,16 +91,16 @@ def explode_line_status(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     event time is the fetch time.
     """
     rec = F.col("record")
-    whole = has_all_keys(rec, config.LINE_STATUS_REQUIRED_KEYS)
-    bad_elements = _reject(elements.filter(~whole), "missing_key", rec)
-    entries = (elements.filter(whole)
+    lines, incomplete = enforce_contract(elements, config.LINE_STATUS_REQUIRED_KEYS)
+    bad_elements = _reject(incomplete, "missing_key", rec)
+    entries = (lines
                .select("response_id", "feed", "fetched_at",
                        text_field(rec, "id").alias("_line"),
                        F.explode(F.try_variant_get(rec, "$.lineStatuses", "array<variant>")).alias("entry")))
     entry = F.col("entry")
-    entry_ok = has_all_keys(entry, config.STATUS_ENTRY_REQUIRED_KEYS)
-    bad_entries = _reject(entries.filter(~entry_ok), "missing_key", entry)
-    statuses = entries.filter(entry_ok).select(
+    good_entries, incomplete_entries = enforce_contract(entries, config.STATUS_ENTRY_REQUIRED_KEYS, "entry")
+    bad_entries = _reject(incomplete_entries, "missing_key", entry)
+    statuses = good_entries.select(
         "response_id",
         *_envelope("line_status", F.col("fetched_at"), F.col("fetched_at")),
         F.col("_line").alias("line_id"),
@@ -108,9 +121,9 @@ def normalize_disruptions(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     is absent, null, empty or unreadable. Routes and stops stay JSON text.
     """
     rec = F.col("record")
-    ok = has_all_keys(rec, config.DISRUPTION_REQUIRED_KEYS)
+    complete, incomplete = enforce_contract(elements, config.DISRUPTION_REQUIRED_KEYS)
     last_update = F.try_to_timestamp(F.nullif(text_field(rec, "lastUpdate"), F.lit("")))
-    rows = elements.filter(ok).select(
+    rows = complete.select(
         "response_id",
         *_envelope("disruption", F.coalesce(last_update, F.col("fetched_at")), F.col("fetched_at")),
         F.col("request_line_id").alias("line_id"),
@@ -121,7 +134,7 @@ def normalize_disruptions(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
         json_text(rec, "affectedStops").alias("affected_stops"),
         text_field(rec, "closureText").alias("closure_text"),
     )
-    return rows, _reject(elements.filter(~ok), "missing_key", rec)
+    return rows, _reject(incomplete, "missing_key", rec)
 
 
 VOLATILE = ("ingested_at", "event_ts")

@@ -8,7 +8,7 @@ from headway import config
 from headway.operators import payloads as ops
 from headway.session import prepare, run_dir
 from headway.sources.payloads import read_payloads
-from headway.sources.sinks import overwrite_table
+from headway.sources.sinks import publish_messages
 from headway.sources.tables import read_named, spread_for_parsing
 
 
@@ -80,7 +80,9 @@ def _messages(spark, data_dir) -> DataFrame:
 def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed JSON messages of all three feeds, written to a message sink folder."""
     messages = _messages(spark, data_dir).drop("response_id")
-    return overwrite_table(messages, run_dir(spark, "published_messages"))
+    path = run_dir(spark, "published_messages")
+    publish_messages(messages, format="parquet", path=path)
+    return spark.read.schema("key binary, value binary, topic string").parquet(path)
 
 
 def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,21 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     written = overwrite_table(df, path)
     written.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def publish_messages(messages: DataFrame, topic: str | None = None, format: str = "kafka",
+                     path: str | None = None, options: dict | None = None) -> None:
+    """Write keyed messages (``key``, ``value`` and ``topic`` columns) to a bus or to files.
+
+    With Kafka each row goes to its ``topic`` column's topic (or ``topic``
+    when given); the spark-sql-kafka package must be on the classpath and
+    ``options`` carry the bootstrap servers. Any other format appends the
+    message columns to ``path``.
+    """
+    writer = messages.select("key", "value", "topic").write.options(**(options or {}))
+    if format == "kafka":
+        if topic is not None:
+            writer = writer.option("topic", topic)
+        writer.format("kafka").save()
+        return
+    writer.mode("append").format(format).save(path)

@@ -32,6 +32,32 @@ class BronzePaths:
         )
 
 
+def write_bronze(bronze: DataFrame, path: str, checkpoint: str,
+                 trigger: Mapping[str, object] = every("5 minutes"), name: str = "bronze") -> StreamingQuery:
+    """Append accepted rows as Parquet partitioned by ingest ``date`` and ``hour``."""
+    return (bronze.writeStream.queryName(name)
+            .format("parquet")
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .partitionBy("date", "hour")
+            .outputMode("append")
+            .trigger(**trigger)
+            .start())
+
+
+def write_quarantine(bad: DataFrame, path: str, checkpoint: str,
+                     trigger: Mapping[str, object] = every("10 seconds"),
+                     name: str = "quarantine") -> StreamingQuery:
+    """Append rejected message text, one message per line, unchanged."""
+    return (quarantine_text(bad).writeStream.queryName(name)
+            .format("text")
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**trigger)
+            .start())
+
+
 def stream_bronze(messages: DataFrame, schema: StructType, paths: BronzePaths,
                   bronze_trigger: Mapping[str, object] = every("5 minutes"),
                   quarantine_trigger: Mapping[str, object] = every("10 seconds"),
@@ -45,19 +71,6 @@ def stream_bronze(messages: DataFrame, schema: StructType, paths: BronzePaths,
     logs make every micro-batch land exactly once for readers of the folder.
     """
     good, bad = to_bronze(messages, schema)
-    good_q = (good.writeStream.queryName(f"bronze_{name}")
-              .format("parquet")
-              .option("path", paths.bronze)
-              .option("checkpointLocation", paths.bronze_checkpoint)
-              .partitionBy("date", "hour")
-              .outputMode("append")
-              .trigger(**bronze_trigger)
-              .start())
-    bad_q = (quarantine_text(bad).writeStream.queryName(f"quarantine_{name}")
-             .format("text")
-             .option("path", paths.quarantine)
-             .option("checkpointLocation", paths.quarantine_checkpoint)
-             .outputMode("append")
-             .trigger(**quarantine_trigger)
-             .start())
-    return good_q, bad_q
+    return (write_bronze(good, paths.bronze, paths.bronze_checkpoint, bronze_trigger, f"bronze_{name}"),
+            write_quarantine(bad, paths.quarantine, paths.quarantine_checkpoint, quarantine_trigger,
+                             f"quarantine_{name}"))
