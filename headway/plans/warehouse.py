@@ -55,14 +55,14 @@ def raw_load(spark: SparkSession, data_dir: str, as_of=None, dest_root: str | No
 
 
 def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw landing table typed, published as the ``stg_arrivals`` view."""
-    return materialize(_staged(spark, data_dir), "stg_arrivals", "view")
+    """The raw landing table typed, published as the ``staged_arrivals`` view."""
+    return materialize(_staged(spark, data_dir), "staged_arrivals", "view")
 
 
 def earliest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct predictions from staging, materialised as a table replaced on each run."""
     preds = stg.earliest_predictions(_staged(spark, data_dir))
-    return materialize(preds, "int_arrival_predictions", "table", run_dir(spark, "predictions_table"))
+    return materialize(preds, "distinct_predictions", "table", run_dir(spark, "predictions_table"))
 
 
 def stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
