@@ -1,12 +1,16 @@
 -- Arrivals, completed, median drift and outliers for session gaps of 5, 10 and 15 minutes.
 WITH preds AS ({_kept_predictions}),
-g AS (SELECT * FROM (VALUES (5), (10), (15)) t(gap_minutes)),
+g AS (
+    SELECT 5 AS gap_minutes, * FROM preds
+    UNION ALL SELECT 10, * FROM preds
+    UNION ALL SELECT 15, * FROM preds
+),
 flagged AS (
-    SELECT g.gap_minutes, p.*,
+    SELECT *,
            CASE WHEN lag(event_ts) OVER w IS NULL
-                  OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > g.gap_minutes * 60000000
+                  OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > gap_minutes * 60000000
                 THEN 1 ELSE 0 END AS starts
-    FROM preds p, g
+    FROM g
     WINDOW w AS (PARTITION BY g.gap_minutes, line_id, vehicle_id, naptan_id ORDER BY event_ts)
 ),
 sessions AS (

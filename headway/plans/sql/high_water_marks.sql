@@ -2,11 +2,11 @@
 WITH k AS (
     SELECT max(event_ts) AS b FROM bronze_arrivals WHERE vehicle_id <> '000' AND event_type = 'arrival'
 ),
-s AS (
-    SELECT max(a.last_event_seen) AS s
-    FROM ({silver_arrivals_batch}) a, k
-    WHERE a.session_end <= date_trunc('millisecond', k.b) - INTERVAL 2 MINUTE
+m AS (
+    SELECT (SELECT b FROM k) AS b,
+           (SELECT max(a.last_event_seen) FROM ({silver_arrivals_batch}) a
+            WHERE a.session_end <= date_trunc('millisecond', (SELECT b FROM k)) - INTERVAL 2 MINUTE) AS s
 )
-SELECT k.b AS bronze_max_event_ts, s.s AS silver_max_last_seen,
-       ((epoch_us(k.b) - epoch_us(s.s)) / 1000000.0)::DOUBLE AS lag_s
-FROM k, s
+SELECT b AS bronze_max_event_ts, s AS silver_max_last_seen,
+       ((epoch_us(b) - epoch_us(s)) / 1000000.0)::DOUBLE AS lag_s
+FROM m

@@ -1,13 +1,12 @@
 -- Raw rows per UTC ingest hour of the last full day of broker messages.
-WITH d AS (
-    SELECT CAST(CAST(max("timestamp") AS DATE) - 1 AS TIMESTAMPTZ) AS day_start
-    FROM feed_messages WHERE topic = 'transit.arrivals'
-),
-r AS (
+WITH r AS (
     SELECT try_cast(json_extract_string(raw, '$.ingested_at') AS TIMESTAMPTZ) AS ingested_at
     FROM raw_loads
 )
 SELECT date_trunc('hour', ingested_at) AS hour, count(*)::BIGINT AS n_landed
-FROM r, d
-WHERE ingested_at >= d.day_start AND ingested_at < d.day_start + INTERVAL 1 DAY
+FROM r
+WHERE ingested_at >= (SELECT CAST(CAST(max("timestamp") AS DATE) - 1 AS TIMESTAMPTZ)
+                      FROM feed_messages WHERE topic = 'transit.arrivals')
+  AND ingested_at < (SELECT CAST(CAST(max("timestamp") AS DATE) AS TIMESTAMPTZ)
+                     FROM feed_messages WHERE topic = 'transit.arrivals')
 GROUP BY 1

@@ -10,8 +10,8 @@ r AS (
         current_location NULLS LAST, towards NULLS LAST, expected_arrival NULLS LAST,
         time_to_live NULLS LAST, mode_name NULLS LAST, direction NULLS LAST, destination_name NULLS LAST,
         destination_naptan_id NULLS LAST) AS seq
-    FROM bronze_arrivals b, top
-    WHERE b.id IS NOT DISTINCT FROM top.id
+    FROM bronze_arrivals b
+    WHERE b.id IS NOT DISTINCT FROM (SELECT id FROM top)
 )
 SELECT seq::INTEGER AS seq, schema_version, event_type, event_ts, ingested_at, line_id, time_to_station, id,
        vehicle_id, naptan_id, station_name, line_name, platform_name, current_location, towards,

@@ -1,11 +1,8 @@
 -- Arrival-topic messages in each UTC hour of the last full day of broker messages.
-WITH d AS (
-    SELECT CAST(max("timestamp") AS DATE) - 1 AS day
-    FROM feed_messages WHERE topic = 'transit.arrivals'
-),
-hours AS (
-    SELECT CAST(day AS TIMESTAMPTZ) + to_hours(h) AS hour
-    FROM d, range(24) t(h)
+WITH hours AS (
+    SELECT (SELECT CAST(CAST(max("timestamp") AS DATE) - 1 AS TIMESTAMPTZ)
+            FROM feed_messages WHERE topic = 'transit.arrivals') + to_hours(h) AS hour
+    FROM range(24) t(h)
 )
 SELECT h.hour,
        (SELECT count(*) FROM feed_messages m
