@@ -103,3 +103,48 @@ def disruption_lead_time(disruptions: DataFrame, windows: DataFrame, drop_below_
     return first_drop.select(
         "line_id", "category", F.col("event_ts").alias("announced_at"), "next_drop_start",
         ((F.unix_micros("next_drop_start") - F.unix_micros("event_ts")) / F.lit(1e6)).alias("lead_time_s"))
+
+
+def line_status_change_impact(arrivals: DataFrame, statuses: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Arrivals in the hour before and the hour after each change of a line's polled severity.
+
+    A change is the start of every status period but a line's first. For
+    each change: the severities on either side, and for arrivals of that
+    line whose ``last_event_seen`` falls in ``[change - 1 h, change)`` and in
+    ``[change, change + 1 h)``: counts, completed share and median drift of
+    completed arrivals. Each change is listed once per hour its two windows
+    touch (at most three), and arrivals are matched on (line, hour) plus the
+    time range, so an arrival meets only the changes of its own hour.
+    """
+    periods = line_status_periods(statuses)
+    changes = (previous_in_order(periods, ["line_id"], "period_start", ["status_severity"])
+               .filter(F.col("prev_status_severity").isNotNull())
+               .select(F.col("line_id").alias("_line"), F.col("period_start").alias("change_at"),
+                       F.col("prev_status_severity").alias("from_severity"),
+                       F.col("status_severity").alias("to_severity")))
+    span = F.make_dt_interval(secs=F.lit(window_seconds))
+    hours = changes.select(
+        "*", F.explode(F.sequence(
+            F.floor(F.unix_micros(F.col("change_at") - span) / _HOUR_US),
+            F.floor((F.unix_micros(F.col("change_at") + span) - 1) / _HOUR_US))).alias("_hour"))
+    a = arrivals.select("line_id", "last_event_seen", "completed", "delay_s",
+                        F.floor(F.unix_micros("last_event_seen") / _HOUR_US).alias("_hour"))
+    near = a.join(broadcast_if_small(hours),
+                  (a["line_id"] == hours["_line"]) & (a["_hour"] == hours["_hour"])
+                  & (a["last_event_seen"] >= hours["change_at"] - span)
+                  & (a["last_event_seen"] < hours["change_at"] + span), "inner")
+    side = F.when(F.col("last_event_seen") < F.col("change_at"), "before").otherwise("after")
+    delay = F.when(F.col("completed"), F.col("delay_s"))
+    stats = (near.groupBy("_line", "change_at", side.alias("_side"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("c"),
+                  F.percentile(delay, F.lit(0.5)).alias("p50")))
+    wide = stats.groupBy("_line", "change_at").pivot("_side", ["before", "after"]).agg(
+        F.first("n").alias("n"), F.first("c").alias("c"), F.first("p50").alias("p50"))
+    out = changes.join(wide, ["_line", "change_at"], "left")
+    cols = []
+    for s in ("before", "after"):
+        n = F.coalesce(F.col(f"{s}_n"), F.lit(0)).cast("long")
+        cols += [n.alias(f"n_{s}"),
+                 F.when(n > 0, F.lit(100.0) * F.coalesce(F.col(f"{s}_c"), F.lit(0)) / n).alias(f"completed_pct_{s}"),
+                 F.col(f"{s}_p50").alias(f"p50_delay_s_{s}")]
+    return out.select(F.col("_line").alias("line_id"), "change_at", "from_severity", "to_severity", *cols)

@@ -123,6 +123,12 @@ def arrivals_with_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.arrivals_with_line_status(arrivals, _statuses(spark, data_dir))
 
 
+def line_status_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, completed share and median drift in the hour before and after each status change."""
+    arrivals = overwrite_table(silver_arrivals(_bronze(spark, data_dir)), run_dir(spark, "silver_arrivals"))
+    return status.line_status_change_impact(arrivals, _statuses(spark, data_dir))
+
+
 def disruption_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from each disruption's announcement to its line's next reliability drop."""
     elements = read_payloads(read_named(prepare(spark), data_dir, "api_responses"), "disruptions")
