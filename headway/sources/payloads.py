@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def read_payloads(responses: DataFrame, feed: str | None = None) -> DataFrame:
@@ -46,3 +46,21 @@ def json_text(record: Column | str, key: str) -> Column:
     rec = F.col(record) if isinstance(record, str) else record
     value = F.try_variant_get(rec, f"$.{key}", "variant")
     return F.when(~F.is_variant_null(value), F.to_json(value))
+
+
+def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Saved response files (one JSON array per file) in the stored responses' shape.
+
+    Files are laid out as ``<path>/feed=<feed>/line_id=<line>/<any name>.json``
+    (``line_id`` may be absent for mode-wide requests). Each file is read whole
+    as one row: ``body`` is its text, ``feed`` and ``line_id`` come from the
+    folders, ``fetched_at`` is the file's modification time, ``request_path``
+    its path and ``response_id`` a stable 64-bit hash of that path.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("value").alias("body"),
+                     F.col("_metadata.file_path").alias("request_path"),
+                     F.col("_metadata.file_modification_time").alias("fetched_at"),
+                     *[c for c in ("feed", "line_id")]))
+    return files.select(F.xxhash64("request_path").alias("response_id"), "feed", "request_path",
+                        F.col("line_id").cast("string").alias("line_id"), "fetched_at", "body")

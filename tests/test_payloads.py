@@ -123,3 +123,24 @@ def test_published_value_parses_back_to_the_row(spark):
     m = msgs.first()
     assert bytes(m.key) == b"amber" and m.topic == "transit.disruptions"
     assert '"closure_text":null' in bytes(m.value).decode()
+
+
+def test_saved_response_files_read_as_responses(spark, scratch_dir):
+    import os
+
+    from headway.sources.payloads import read_saved_responses
+
+    # Made-up saved responses, laid out by feed and polled line.
+    for feed, line, body in (("arrivals", "amber", [arrival()]), ("disruptions", "amber", []),
+                             ("arrivals", "birch", [arrival(lineId="birch"), arrival()])):
+        folder = os.path.join(scratch_dir, f"feed={feed}", f"line_id={line}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "poll-1.json"), "w", encoding="utf-8") as f:
+            json.dump(body, f, indent=2)
+    df = read_saved_responses(spark, scratch_dir)
+    rows = {(r.feed, r.line_id): r for r in df.collect()}
+    assert set(rows) == {("arrivals", "amber"), ("disruptions", "amber"), ("arrivals", "birch")}
+    assert df.select("response_id").distinct().count() == 3
+    els = read_payloads(df, "arrivals")
+    ok, bad = ops.normalize_arrivals(els, lines(spark))
+    assert ok.count() == 2 and bad.count() == 1
