@@ -118,9 +118,8 @@ def _select(values: DataFrame, keys: list[str], targets: DataFrame, accuracy: in
         candidates.withColumnRenamed("_t", outer).write.parquet(path)
         sub_values = spark.read.parquet(path)
         sizes = sub_values.groupBy(*sub_keys).agg(F.count(F.lit(1)).alias("_m"))
-        # One row per open target, a handful per group: safe to hold on the driver.
-        local_rows = spark.createDataFrame(local.withColumnRenamed("_t", outer).collect(),
-                                           local.withColumnRenamed("_t", outer).schema)
+        local.withColumnRenamed("_t", outer).write.parquet(path + "_targets")
+        local_rows = spark.read.parquet(path + "_targets")
         sub_targets = _join(local_rows, sizes, sub_keys).select(
             *sub_keys, F.lit("x").alias("_t"), F.col("_local").alias("_rank"),
             F.when(F.col("_m") > 1, F.col("_local") / (F.col("_m") - 1)).otherwise(F.lit(0.0)).alias("_q"))
