@@ -31,6 +31,7 @@ f AS (
         json_extract_string(j, '$.destination_naptan_id') AS destination_naptan_id
     FROM m
 )
-SELECT *, CAST(ingested_at AS DATE) AS "date", CAST(hour(ingested_at) AS INTEGER) AS "hour"
+SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS "date",
+       CAST(hour(timezone('UTC', ingested_at)) AS INTEGER) AS "hour"
 FROM f
 WHERE event_type IS NOT NULL AND event_ts IS NOT NULL

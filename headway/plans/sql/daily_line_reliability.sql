@@ -1,5 +1,5 @@
 -- Reliability by line and UTC day of the last prediction.
-SELECT line_id, CAST(last_event_seen AS DATE) AS day,
+SELECT line_id, CAST(timezone('UTC', last_event_seen) AS DATE) AS day,
        count(*)::BIGINT AS n_total,
        count(*) FILTER (WHERE completed)::BIGINT AS n_completed,
        (100.0 * count(*) FILTER (WHERE completed) / count(*))::DOUBLE AS completed_pct,

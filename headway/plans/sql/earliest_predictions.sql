@@ -16,6 +16,6 @@ r AS (
 SELECT CASE WHEN line_id IS NOT NULL AND vehicle_id IS NOT NULL AND naptan_id IS NOT NULL
              AND event_ts IS NOT NULL
             THEN md5(line_id || '|' || vehicle_id || '|' || naptan_id || '|'
-                     || strftime(event_ts, '%Y-%m-%d %H:%M:%S.%f') || '000') END AS prediction_key,
+                     || strftime(timezone('UTC', event_ts), '%Y-%m-%d %H:%M:%S.%f') || '000') END AS prediction_key,
        * EXCLUDE (rn)
 FROM r WHERE rn = 1

@@ -2,10 +2,10 @@
 WITH r AS (
     SELECT try_cast(json_extract_string(raw, '$.ingested_at') AS TIMESTAMPTZ) AS ingested_at, loaded_at
     FROM raw_loads
-    WHERE loaded_at >= (SELECT max(loaded_at) FROM raw_loads) - INTERVAL 1 DAY
+    WHERE loaded_at >= (SELECT max(loaded_at) FROM raw_loads) - INTERVAL 24 HOUR
 ),
 l AS (
-    SELECT date_trunc('hour', ingested_at) AS ingest_hour,
+    SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ingested_at))) AS ingest_hour,
            epoch_us(loaded_at) // 1000000 - epoch_us(ingested_at) // 1000000 AS latency_s
     FROM r
 )

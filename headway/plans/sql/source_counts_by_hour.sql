@@ -1,6 +1,6 @@
 -- Arrival-topic messages in each UTC hour of the last full day of broker messages.
 WITH hours AS (
-    SELECT (SELECT CAST(CAST(max("timestamp") AS DATE) - 1 AS TIMESTAMPTZ)
+    SELECT (SELECT timezone('UTC', CAST(CAST(timezone('UTC', max("timestamp")) AS DATE) - 1 AS TIMESTAMP))
             FROM feed_messages WHERE topic = 'transit.arrivals') + to_hours(h) AS hour
     FROM range(24) t(h)
 )

@@ -71,7 +71,9 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The reference SQL states every date, hour and text format in UTC itself,
+    # so it must give the same answer in any session zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for f in sorted(os.listdir(data_dir)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
