@@ -153,3 +153,13 @@ def test_expected_ts_cuts_nothing_from_whole_seconds(spark):
     row = bronze_row(event_ts=ts("2026-09-08 16:05:00"), expected_arrival=iso(ts("2026-09-08 16:06:00")))
     out = arr.add_expected_ts(bronze_df(spark, [row])).select(F.col("expected_arrival_ts")).first()[0]
     assert naive(out) == naive(ts("2026-09-08 16:06:00"))
+
+
+def test_filtering_on_session_end_drops_whole_sessions_without_truncating_them(spark):
+    t = ts("2026-09-08 16:00:00")
+    rows = [bronze_row(vehicle_id="111", event_ts=t + dt.timedelta(minutes=m)) for m in (0, 5, 10, 15)]
+    rows += [bronze_row(vehicle_id="222", event_ts=t)]
+    cutoff = t + dt.timedelta(minutes=20)  # inside the first train's session, after the second's end
+    out = (arr.silver_arrivals(bronze_df(spark, rows))
+           .filter(F.col("session_end") <= F.lit(cutoff)).collect())
+    assert [(r.vehicle_id, r.n_predictions) for r in out] == [("222", 1)]
