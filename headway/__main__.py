@@ -1,7 +1,7 @@
 """Run one job from the command line, for example under spark-submit.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/headway \\
-        -m headway window_reliability s3a://bucket/transit --output s3a://bucket/reports/windows
+    spark-submit --py-files headway.zip --conf spark.checkpoint.dir=hdfs:///shared/headway \\
+        headway/__main__.py window_reliability s3a://bucket/transit --output s3a://bucket/reports/windows
 
     python -m headway --list
 """
