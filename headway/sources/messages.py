@@ -17,10 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from headway import schemas
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """Folder and file-name filter for a path that may name a single file."""
-    base = os.path.basename(path.rstrip("/"))
-    if "." in base and not base.startswith("."):
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for a path that may name a single file.
+
+    A file stream watches a folder; a path naming one file becomes its
+    folder plus a filter on the file's name. The file system decides which
+    it is, so local paths and object stores behave alike.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        base = os.path.basename(path.rstrip("/"))
         return path.rstrip("/")[: -len(base)].rstrip("/") or "/", base
     return path, None
 
@@ -57,7 +65,7 @@ def read_message_stream(spark: SparkSession, topic: str, format: str = "kafka",
                 .option("startingOffsets", "earliest")
                 .option("maxOffsetsPerTrigger", str(max_per_trigger))
                 .load())
-    folder, name = _split(path)
+    folder, name = _split(spark, path)
     reader = (spark.readStream.format(format).schema(schemas.MESSAGE_RECORD)
               .option("maxFilesPerTrigger", str(max_files_per_trigger)).options(**opts))
     if name is not None:
@@ -67,7 +75,7 @@ def read_message_stream(spark: SparkSession, topic: str, format: str = "kafka",
 
 def read_table_stream(spark: SparkSession, path: str, schema, max_files: int = 200) -> DataFrame:
     """Parquet files of a table read incrementally, ``max_files`` per micro-batch."""
-    folder, name = _split(path)
+    folder, name = _split(spark, path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
