@@ -29,11 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     fresh folder is made and registered; on a cluster the setting is required.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session has no local context to fall back on
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    master = (context.master if context is not None else "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "Set spark.checkpoint.dir to a folder every executor can reach; "

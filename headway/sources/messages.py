@@ -24,11 +24,16 @@ def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
     folder plus a filter on the file's name. The file system decides which
     it is, so local paths and object stores behave alike.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        base = os.path.basename(path.rstrip("/"))
+    base = os.path.basename(path.rstrip("/"))
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    except Exception:
+        # Without a JVM gateway (Spark Connect), a name with an extension is taken as a file.
+        is_file = "." in base and not base.startswith(".")
+    if is_file:
         return path.rstrip("/")[: -len(base)].rstrip("/") or "/", base
     return path, None
 

@@ -68,7 +68,12 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     otherwise be parsed by a handful of tasks; it is dealt round-robin over
     the cores first, which costs a shuffle of exactly that small input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
