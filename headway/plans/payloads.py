@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway import config
 from headway.operators import payloads as ops
 from headway.session import prepare, run_dir
 from headway.sources.payloads import read_payloads
-from headway.sources.sinks import publish_messages
+from headway.sources.sinks import overwrite_table, publish_messages
 from headway.sources.tables import read_named, spread_for_parsing
 
 
@@ -86,25 +87,45 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per saved response: messages produced and records skipped as invalid or already seen."""
-    responses = read_named(prepare(spark), data_dir, "api_responses").select("response_id", "feed")
-    produced = _messages(spark, data_dir).groupBy("response_id").agg(F.count(F.lit(1)).alias("_produced"))
-    statuses, _ = _statuses(spark, data_dir)
-    disruptions, _ = _disruptions(spark, data_dir)
-    normalised = (statuses.select("response_id").unionByName(disruptions.select("response_id"))
-                  .groupBy("response_id").agg(F.count(F.lit(1)).alias("_normalised")))
-    kept = (ops.first_seen(statuses).select("response_id")
-            .unionByName(ops.first_seen(disruptions).select("response_id"))
-            .groupBy("response_id").agg(F.count(F.lit(1)).alias("_kept")))
-    rejects = (payload_rejects(spark, data_dir).groupBy("response_id")
-               .agg(F.count(F.lit(1)).alias("_rejected")))
-    zero = F.lit(0).cast("long")
-    return (responses
-            .join(produced, "response_id", "left")
-            .join(normalised, "response_id", "left")
-            .join(kept, "response_id", "left")
-            .join(rejects, "response_id", "left")
-            .select("response_id", "feed",
-                    F.coalesce("_produced", zero).alias("n_produced"),
-                    (F.coalesce("_rejected", zero) + F.coalesce("_normalised", zero)
-                     - F.coalesce("_kept", zero)).alias("n_skipped")))
+    """Per saved response: messages produced and records skipped as invalid or already seen.
+
+    Each feed's bodies are parsed once: the normalised rows and rejects are
+    kept for the counts that follow (a lost executor's share is recomputed
+    from the responses).
+    """
+    prepare(spark)
+    responses = read_named(spark, data_dir, "api_responses").select("response_id", "feed")
+    arrivals, arrival_rejects = _arrivals(spark, data_dir)
+    statuses, status_rejects = _statuses(spark, data_dir)
+    disruptions, disruption_rejects = _disruptions(spark, data_dir)
+    kept_frames = [arrivals.select("response_id").persist(StorageLevel.MEMORY_AND_DISK),
+                   statuses.persist(StorageLevel.MEMORY_AND_DISK),
+                   disruptions.persist(StorageLevel.MEMORY_AND_DISK)]
+    arrival_ids, statuses, disruptions = kept_frames
+    try:
+        def per_response(df: DataFrame, name: str) -> DataFrame:
+            return df.groupBy("response_id").agg(F.count(F.lit(1)).alias(name))
+
+        first_statuses = ops.first_seen(statuses).select("response_id")
+        first_disruptions = ops.first_seen(disruptions).select("response_id")
+        produced = per_response(arrival_ids.unionByName(first_statuses).unionByName(first_disruptions),
+                                "_produced")
+        normalised = per_response(statuses.select("response_id").unionByName(disruptions.select("response_id")),
+                                  "_normalised")
+        kept = per_response(first_statuses.unionByName(first_disruptions), "_kept")
+        rejects = per_response(arrival_rejects.unionByName(status_rejects).unionByName(disruption_rejects)
+                               .select("response_id"), "_rejected")
+        zero = F.lit(0).cast("long")
+        counts = (responses
+                  .join(produced, "response_id", "left")
+                  .join(normalised, "response_id", "left")
+                  .join(kept, "response_id", "left")
+                  .join(rejects, "response_id", "left")
+                  .select("response_id", "feed",
+                          F.coalesce("_produced", zero).alias("n_produced"),
+                          (F.coalesce("_rejected", zero) + F.coalesce("_normalised", zero)
+                           - F.coalesce("_kept", zero)).alias("n_skipped")))
+        return overwrite_table(counts, run_dir(spark, "publish_counts"))
+    finally:
+        for frame in kept_frames:
+            frame.unpersist()
