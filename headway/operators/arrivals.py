@@ -44,28 +44,21 @@ def dedupe_predictions(df: DataFrame) -> DataFrame:
     return keep_first(df, PREDICTION_KEY, ["ingested_at", "time_to_station", "id"])
 
 
-def build_arrivals(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP_SECONDS) -> DataFrame:
-    """Group each train's predictions at a station into arrivals (sessions).
-
-    Predictions of one (line, vehicle, station) belong to one arrival until
-    the next one comes more than ``gap_seconds`` after the previous one;
-    exactly one gap apart still merges. Per arrival: first and last forecast
-    by event time (kept even when null), lowest countdown, last event time,
-    and the number of predictions.
-
-    Plan: predictions are first folded into gap-wide buckets of event time
-    with a partial (map-side) aggregation. Every pair of neighbours inside a
-    bucket is less than one gap apart, so a bucket never splits. Only the
-    bucket summaries, at most one per gap of time per key, are then ordered
-    per key to chain buckets into sessions. A train or station with a huge
-    number of rows is therefore reduced before any shuffle, and no task ever
-    sorts one key's raw rows.
+def fold_into_buckets(predictions: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Summaries of each train's predictions per epoch-aligned bucket of event time.
+
+    One row per (line, vehicle, station, bucket): first and last event
+    time, the forecasts of the earliest and latest prediction (kept even
+    when null), the lowest countdown and the count. This is a partial
+    (map-side) aggregation, so a very busy key is reduced before any shuffle.
+    Buckets no wider than a session gap never split a session of that gap:
+    neighbours inside one bucket are always less than a bucket apart.
     """
-    gap_us = gap_seconds * 1_000_000
-    buckets = (
+    width_us = bucket_seconds * 1_000_000
+    return (
         predictions
         .filter(F.col("event_ts").isNotNull())
-        .withColumn("_bucket", F.expr(f"unix_micros(event_ts) div {gap_us}"))
+        .withColumn("_bucket", F.expr(f"unix_micros(event_ts) div {width_us}"))
         .groupBy(*ENTRY_KEY, "_bucket")
         .agg(
             F.min("event_ts").alias("_first_ts"),
@@ -76,14 +69,22 @@ def build_arrivals(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP
             F.count(F.lit(1)).alias("_n"),
         )
     )
+
+
+def chain_buckets(buckets: DataFrame, gap_seconds: int) -> DataFrame:
+    """Chain bucket summaries into sessions split where predictions pause over ``gap_seconds``.
+
+    Only bucket rows are ordered per key, at most one per bucket of time,
+    whatever the number of predictions behind them.
+    """
+    gap_us = gap_seconds * 1_000_000
     per_key = Window.partitionBy(*ENTRY_KEY).orderBy("_bucket")
     prev_last = F.lag("_last_ts").over(per_key)
     starts = F.when(
         prev_last.isNull()
         | ((F.unix_micros("_first_ts") - F.unix_micros(prev_last)) > F.lit(gap_us)), 1
     ).otherwise(0)
-    running = Window.partitionBy(*ENTRY_KEY).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    running = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sessions = (
         buckets.withColumn("_starts", starts)
         .withColumn("_session", F.sum("_starts").over(running))
@@ -108,6 +109,25 @@ def build_arrivals(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP
     )
 
 
+def build_arrivals(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP_SECONDS) -> DataFrame:
+    """Group each train's predictions at a station into arrivals (sessions).
+
+    Predictions of one (line, vehicle, station) belong to one arrival until
+    the next one comes more than ``gap_seconds`` after the previous one;
+    exactly one gap apart still merges. Per arrival: first and last forecast
+    by event time (kept even when null), lowest countdown, last event time,
+    and the number of predictions.
+
+    Plan: predictions are first folded into gap-wide buckets of event time
+    with a partial (map-side) aggregation (``fold_into_buckets``). Only the
+    bucket summaries, at most one per gap of time per key, are then ordered
+    per key to chain buckets into sessions (``chain_buckets``). A train or
+    station with a huge number of rows is therefore reduced before any
+    shuffle, and no task ever sorts one key's raw rows.
+    """
+    return chain_buckets(fold_into_buckets(predictions, gap_seconds), gap_seconds)
+
+
 def flag_completed(df: DataFrame, threshold_s: int = config.COMPLETED_THRESHOLD_S) -> DataFrame:
     """``completed``: the countdown got to ``threshold_s`` or lower (null if unknown)."""
     return df.withColumn("completed", F.col("lowest_tts") <= F.lit(threshold_s))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from headway import config
-from headway.operators.arrivals import arrivals_from_predictions
+from headway.operators.arrivals import add_delay, chain_buckets, flag_completed, fold_into_buckets
 
 
 def _completed_delay() -> Column:
@@ -119,15 +119,25 @@ def delay_summary(arrivals: DataFrame, outlier_s: int = config.OUTLIER_DELAY_S)
 
 
 def gap_sensitivity(predictions: DataFrame, gap_minutes: Sequence[int] = (5, 10, 15),
-                    outlier_s: int = config.OUTLIER_DELAY_S) -> DataFrame:
+                    outlier_s: int = config.OUTLIER_DELAY_S,
+                    threshold_s: int = config.COMPLETED_THRESHOLD_S) -> DataFrame:
     """Arrival counts, median drift and outliers for each candidate session gap.
 
-    The predictions are read once per gap; each gap's sessions are built
-    with the same bucketed plan as the arrival job.
+    The predictions are folded once into buckets as wide as the smallest
+    gap, which never split a session of any of the gaps; each gap then
+    chains those bucket summaries, so the predictions are read one time.
     """
+    buckets = fold_into_buckets(predictions, min(gap_minutes) * 60)
+    return gap_sensitivity_from_buckets(buckets, gap_minutes, outlier_s, threshold_s)
+
+
+def gap_sensitivity_from_buckets(buckets: DataFrame, gap_minutes: Sequence[int] = (5, 10, 15),
+                                 outlier_s: int = config.OUTLIER_DELAY_S,
+                                 threshold_s: int = config.COMPLETED_THRESHOLD_S) -> DataFrame:
+    """``gap_sensitivity`` from bucket summaries no wider than the smallest gap."""
     parts = []
     for g in gap_minutes:
-        arrivals = arrivals_from_predictions(predictions, gap_seconds=g * 60)
+        arrivals = add_delay(flag_completed(chain_buckets(buckets, g * 60), threshold_s))
         delay = _completed_delay()
         parts.append(arrivals.agg(
             F.lit(g).cast("int").alias("gap_minutes"),

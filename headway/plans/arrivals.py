@@ -51,7 +51,14 @@ def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.gap_sensitivity(predictions(spark, data_dir), (5, 10, 15))
+    """Arrivals, completed, median drift and outliers for session gaps of 5, 10 and 15 minutes.
+
+    The bucket summaries of the predictions are written once and chained
+    for each gap.
+    """
+    preds = arr.kept_predictions(bronze(spark, data_dir))
+    buckets = overwrite_table(arr.fold_into_buckets(preds, 5 * 60), run_dir(spark, "prediction_buckets"))
+    return rel.gap_sensitivity_from_buckets(buckets, (5, 10, 15))
 
 
 def reliability_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
