@@ -12,6 +12,7 @@ from headway.sources.tables import read_named
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed arrival rows, as stored."""
     return read_named(prepare(spark), data_dir, "bronze_arrivals")
 
 
@@ -47,6 +48,7 @@ def unattributable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift summary over completed arrivals, drifts above an hour, and the completed share."""
     return rel.delay_summary(silver_arrivals_batch(spark, data_dir))
 
 
@@ -62,10 +64,12 @@ def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reliability_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability by line, station and UTC hour of day, all days folded together."""
     return rel.reliability_by_hour_of_day(silver_arrivals_batch(spark, data_dir))
 
 
 def daily_line_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability by line and UTC day."""
     return rel.daily_line_reliability(silver_arrivals_batch(spark, data_dir))
 
 
