@@ -105,16 +105,13 @@ def disruption_lead_time(disruptions: DataFrame, windows: DataFrame, drop_below_
         ((F.unix_micros("next_drop_start") - F.unix_micros("event_ts")) / F.lit(1e6)).alias("lead_time_s"))
 
 
-def line_status_change_impact(arrivals: DataFrame, statuses: DataFrame, window_seconds: int = 3600) -> DataFrame:
-    """Arrivals in the hour before and the hour after each change of a line's polled severity.
+def _changes_and_nearby_arrivals(arrivals: DataFrame, statuses: DataFrame,
+                                 window_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Severity changes per line, and arrivals within ``window_seconds`` either side of one.
 
-    A change is the start of every status period but a line's first. For
-    each change: the severities on either side, and for arrivals of that
-    line whose ``last_event_seen`` falls in ``[change - 1 h, change)`` and in
-    ``[change, change + 1 h)``: counts, completed share and median drift of
-    completed arrivals. Each change is listed once per hour its two windows
-    touch (at most three), and arrivals are matched on (line, hour) plus the
-    time range, so an arrival meets only the changes of its own hour.
+    Each change is listed once per hour its two windows touch (at most
+    three), and arrivals are matched on (line, hour) plus the time range,
+    so an arrival meets only the changes of its own hour.
     """
     periods = line_status_periods(statuses)
     changes = (previous_in_order(periods, ["line_id"], "period_start", ["status_severity"])
@@ -134,8 +131,22 @@ def line_status_change_impact(arrivals: DataFrame, statuses: DataFrame, window_s
                   & (a["last_event_seen"] >= hours["change_at"] - span)
                   & (a["last_event_seen"] < hours["change_at"] + span), "inner")
     side = F.when(F.col("last_event_seen") < F.col("change_at"), "before").otherwise("after")
+    return changes, near.select("_line", "change_at", "from_severity", "to_severity",
+                                side.alias("_side"), "completed", "delay_s")
+
+
+def line_status_change_impact(arrivals: DataFrame, statuses: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Arrivals in the hour before and the hour after each change of a line's polled severity.
+
+    A change is the start of every status period but a line's first. For
+    each change: the severities on either side, and for arrivals of that
+    line whose ``last_event_seen`` falls in ``[change - 1 h, change)`` and in
+    ``[change, change + 1 h)``: counts, completed share and median drift of
+    completed arrivals.
+    """
+    changes, near = _changes_and_nearby_arrivals(arrivals, statuses, window_seconds)
     delay = F.when(F.col("completed"), F.col("delay_s"))
-    stats = (near.groupBy("_line", "change_at", side.alias("_side"))
+    stats = (near.groupBy("_line", "change_at", "_side")
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("c"),
                   F.percentile(delay, F.lit(0.5)).alias("p50")))
     wide = stats.groupBy("_line", "change_at").pivot("_side", ["before", "after"]).agg(
@@ -148,3 +159,28 @@ def line_status_change_impact(arrivals: DataFrame, statuses: DataFrame, window_s
                  F.when(n > 0, F.lit(100.0) * F.coalesce(F.col(f"{s}_c"), F.lit(0)) / n).alias(f"completed_pct_{s}"),
                  F.col(f"{s}_p50").alias(f"p50_delay_s_{s}")]
     return out.select(F.col("_line").alias("line_id"), "change_at", "from_severity", "to_severity", *cols)
+
+
+def status_change_impact_by_severity(arrivals: DataFrame, statuses: DataFrame,
+                                     window_seconds: int = 3600) -> DataFrame:
+    """The before/after comparison rolled up by (from, to) severity over all changes.
+
+    Medians are taken over the arrivals themselves, never over per-change
+    medians, which cannot be combined.
+    """
+    changes, near = _changes_and_nearby_arrivals(arrivals, statuses, window_seconds)
+    n_changes = changes.groupBy("from_severity", "to_severity").agg(F.count(F.lit(1)).alias("n_changes"))
+    delay = F.when(F.col("completed"), F.col("delay_s"))
+    stats = near.groupBy("from_severity", "to_severity", "_side").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("c"),
+        F.percentile(delay, F.lit(0.5)).alias("p50"))
+    wide = stats.groupBy("from_severity", "to_severity").pivot("_side", ["before", "after"]).agg(
+        F.first("n").alias("n"), F.first("c").alias("c"), F.first("p50").alias("p50"))
+    out = n_changes.join(wide, ["from_severity", "to_severity"], "left")
+    cols = []
+    for s in ("before", "after"):
+        n = F.coalesce(F.col(f"{s}_n"), F.lit(0)).cast("long")
+        cols += [n.alias(f"n_{s}"),
+                 F.when(n > 0, F.lit(100.0) * F.coalesce(F.col(f"{s}_c"), F.lit(0)) / n).alias(f"completed_pct_{s}"),
+                 F.col(f"{s}_p50").alias(f"p50_delay_s_{s}")]
+    return out.select("from_severity", "to_severity", F.col("n_changes").cast("long"), *cols)

@@ -129,6 +129,12 @@ def line_status_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.line_status_change_impact(arrivals, _statuses(spark, data_dir))
 
 
+def status_change_impact_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before/after reliability around status changes, rolled up by (from, to) severity."""
+    arrivals = overwrite_table(silver_arrivals(_bronze(spark, data_dir)), run_dir(spark, "silver_arrivals"))
+    return status.status_change_impact_by_severity(arrivals, _statuses(spark, data_dir))
+
+
 def disruption_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from each disruption's announcement to its line's next reliability drop."""
     elements = read_payloads(read_named(prepare(spark), data_dir, "api_responses"), "disruptions")
