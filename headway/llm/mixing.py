@@ -94,7 +94,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.
     rows. Texts without words take no room and are left out. An empty table
     gives an empty one.
     """
-    sized = sizes_in_words(docs.select("doc_id", "source", "text")).select("doc_id", "source", "size")
+    sized = common.store(sizes_in_words(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
     chosen = taken(sized, weights, share, repeats, seed).where("times > 0 and size > 0")
     turn = F.explode(F.sequence(F.lit(0), F.col("times") - 1))
     chosen = chosen.withColumn("turn", turn).select(F.struct(
@@ -107,6 +107,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
-    sized = sizes_in_words(common.read(spark, sf_dir, "documents")).select("doc_id", "source", "size")
+    docs = common.read(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    # Counted once; sums by source, by part and in order all read the written sizes.
+    sized = common.store(sizes_in_words(docs).drop("text"), "sizes")
     return taken(sized).select("doc_id", "size", "source_size", "target",
                                (F.col("times") * F.col("size")).cast("long").alias("taken"), "source")
