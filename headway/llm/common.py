@@ -67,6 +67,18 @@ def groups_of(starts: np.ndarray, weights: np.ndarray, limit: int) -> Iterator[t
         i = j
 
 
+def _closer(pairs: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links ``(hi, lo)`` with ``hi > lo``."""
+    both = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+        pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    large = pairs.select(F.col("lo").alias("u"), "hi").join(least, "u").select("hi", F.col("m").alias("lo")).distinct()
+    root = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    small = large.join(root, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).union(
+        root.select("hi", F.col("m").alias("lo")))
+    return small.where("hi <> lo").distinct()
+
+
 def connected(edges: DataFrame, label: str = "components") -> DataFrame:
     """The smallest id reachable from each id over undirected ``(a, b)`` links.
 
@@ -81,18 +93,10 @@ def connected(edges: DataFrame, label: str = "components") -> DataFrame:
                                                F.least("a", "b").alias("lo")).distinct(), label)
     state = None
     while True:
-        both = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
-            pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        large = large.where("hi <> lo").distinct()
-        root = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(root, "hi")
-        small = small.select(F.col("lo").alias("hi"), F.col("m").alias("lo")).union(
-            root.select("hi", F.col("m").alias("lo")))
-        pairs = store(small.where("hi <> lo").distinct(), label)
+        # Two steps for each written table: small tables cost more to write than to join.
+        pairs = store(_closer(_closer(pairs)), label)
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state:
+        if now == state or not now[0]:
             break
         state = now
     ids = pairs.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))

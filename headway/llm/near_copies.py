@@ -78,15 +78,24 @@ def _neighbours(reach: int):
                 continue
             old = 0 if last is None else len(last)
             rows = frame if last is None else pd.concat([last, frame])
-            prefix = rows["label"].str.slice(0, 4 * SHARED).to_numpy()
+            values = np.frombuffer(b"".join(rows["label"]), ">u4").reshape(-1, DEPTH)[:, :SHARED]
             tree, ids, part = (rows[c].to_numpy() for c in ("tree", "doc_id", "part"))
+            # Rows of one run share a tree and the start of their labels.
+            new = (values[1:] != values[:-1]).any(axis=1) | (tree[1:] != tree[:-1])
+            run_of = np.concatenate([[0], np.cumsum(new)])
             if not begun:
-                yield pd.DataFrame({"a": ids[:1], "b": None, "place": 2 * task, "tree": tree[:1], "label": prefix[:1]})
+                yield pd.DataFrame({"a": ids[:1], "b": None, "place": 2 * task, "tree": tree[:1],
+                                    "label": rows["label"].iloc[:1].str.slice(0, 4 * SHARED)})
                 begun = True
+            one, two = [], []
             for k in range(1, min(reach, len(rows) - 1) + 1):
-                pair = (prefix[k:] == prefix[:-k]) & (tree[k:] == tree[:-k]) & (part[k:] != part[:-k])
+                pair = (run_of[k:] == run_of[:-k]) & (part[k:] != part[:-k])
                 pair[:max(0, old - k)] = False
-                yield pd.DataFrame({"a": ids[:-k][pair], "b": ids[k:][pair], "place": None, "tree": None, "label": None})
+                one.append(ids[:-k][pair])
+                two.append(ids[k:][pair])
+            if one:
+                yield pd.DataFrame({"a": np.concatenate(one), "b": np.concatenate(two), "place": None, "tree": None,
+                                    "label": None})
             last = rows.iloc[-reach:]
         if begun:
             end = last.iloc[-1:]
