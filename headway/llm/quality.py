@@ -67,7 +67,8 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         tables[size] = tables[size + 1].groupBy("lang", cut("gram", size).alias("gram")).agg(F.count("*").alias("n"))
     out, lower = None, None
     for size in range(1, ORDER + 1):
-        table = common.store(tables[size], "gram-counts")
+        # Bounded by the training sample, so the executors keep it; a lost part is counted again.
+        table = tables[size].persist()
         often = table.where("n <= 4").groupBy("lang").pivot("n", [1, 2, 3, 4]).count().na.fill(0)
         n1, n2, n3, n4 = (F.col(str(k)) for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
@@ -88,7 +89,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         else:
             p = joined.withColumn("short", cut("gram", size - 1)).join(lower, ["lang", "short"]).select(
                 "lang", "gram", (own + back * F.col("p_short")).alias("p"))
-        p = common.store(p, "gram-probabilities")
+        p = p.persist()
         lower = p.select("lang", F.col("gram").alias("short"), F.col("p").alias("p_short"))
         both = p.select(F.lit(size).alias("size"), "lang", "gram", "p", F.lit(None).cast("double").alias("back")).union(
             contexts.select(F.lit(size), "lang", "context", F.lit(None).cast("double"), back))
@@ -134,7 +135,9 @@ def train(trusted: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     sample = trusted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     counts = sample.select("lang", "text").mapInPandas(_grams, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
-    return Model(kneser_ney(common.store(counts, "grams")).toPandas())
+    rows = kneser_ney(common.store(counts, "grams")).select(
+        "lang", F.col("size").cast("byte"), "gram", F.col("p").cast("float"), F.col("back").cast("float"))
+    return Model(rows.toPandas())
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
