@@ -2,8 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney model of characters, one for
 each language, trained on a bounded sample of texts that people labelled as
-good. Its counts, continuation counts and discounts are Spark aggregations
-and joins. A text is as good as its perplexity is low; each language has its
+good. Spark counts the n-grams; the counts of the sample are few enough for
+one machine, which turns them into probabilities for all tasks. A text is as good as its perplexity is low; each language has its
 own limit, a quantile over all of its trusted texts.
 """
 
@@ -52,62 +52,46 @@ def _grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "gram": found.view(np.int64), "n": n})
 
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """Probabilities of an interpolated modified Kneser-Ney model.
+def kneser_ney(counts: pd.DataFrame) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
+    """Probabilities of an interpolated modified Kneser-Ney model of one language.
 
-    ``counts`` has ``lang``, ``gram`` (the predicted byte last, the bytes
-    before it above) and ``n``. Returns for each n-gram of each ``size`` its
-    ``p``, interpolated with all shorter ones, and for each context of a size
-    its weight ``back`` on the shorter model; the other column is null.
+    ``counts`` has ``gram`` (the predicted byte last, the bytes before it
+    above) and ``n``. Yields for each size the n-grams with their ``p``,
+    interpolated with all shorter ones, and the contexts with their weight
+    ``back`` on the shorter model.
     """
-    cut = lambda c, size: F.col(c).bitwiseAND(F.lit((1 << 8 * size) - 1))
-    tables = {ORDER: counts.select("lang", "gram", "n")}
+    tables = {ORDER: (counts["gram"].to_numpy().view(np.uint64), counts["n"].to_numpy(np.int64))}
     for size in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts once for each byte seen before it.
-        tables[size] = tables[size + 1].groupBy("lang", cut("gram", size).alias("gram")).agg(F.count("*").alias("n"))
-    out, lower = None, None
-    for size in range(1, ORDER + 1):
-        # Bounded by the training sample, so the executors keep it; a lost part is counted again.
-        table = tables[size].persist()
-        often = table.where("n <= 4").groupBy("lang").pivot("n", [1, 2, 3, 4]).count().na.fill(0)
-        n1, n2, n3, n4 = (F.col(str(k)) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        # Where a language has too few n-grams to estimate them, the discounts are fixed.
-        sure = (n1 > 0) & (n2 > 0) & (n3 > 0) & (n4 > 0)
-        safe = lambda x, other: F.when(sure, F.greatest(F.lit(0.05), x)).otherwise(F.lit(other))
-        discounts = often.select("lang", safe(1 - 2 * y * n2 / n1, 0.5).alias("d1"),
-                                 safe(2 - 3 * y * n3 / n2, 0.75).alias("d2"), safe(3 - 4 * y * n4 / n3, 0.9).alias("d3"))
-        known = table.join(F.broadcast(discounts), "lang", "left").na.fill({"d1": 0.5, "d2": 0.75, "d3": 0.9})
-        less = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        known = known.withColumns({"context": F.shiftrightunsigned("gram", 8), "less": F.least(less, F.col("n"))})
-        contexts = known.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("less").alias("spared"))
-        joined = known.join(contexts, ["lang", "context"])
-        own = (F.col("n") - F.col("less")) / F.col("total")
-        back = F.col("spared") / F.col("total")
-        if lower is None:
-            p = joined.select("lang", "gram", (own + back / 256).alias("p"))
-        else:
-            p = joined.withColumn("short", cut("gram", size - 1)).join(lower, ["lang", "short"]).select(
-                "lang", "gram", (own + back * F.col("p_short")).alias("p"))
-        p = p.persist()
-        lower = p.select("lang", F.col("gram").alias("short"), F.col("p").alias("p_short"))
-        both = p.select(F.lit(size).alias("size"), "lang", "gram", "p", F.lit(None).cast("double").alias("back")).union(
-            contexts.select(F.lit(size), "lang", "context", F.lit(None).cast("double"), back))
-        out = both if out is None else out.union(both)
-    return out
+        tables[size] = np.unique(tables[size + 1][0] & np.uint64((1 << 8 * size) - 1), return_counts=True)
+    shorter = (np.zeros(1, np.uint64), np.full(1, 1 / 256))
+    for size, (gram, n) in sorted(tables.items()):
+        order = np.argsort(gram)
+        gram, n = gram[order], n[order]
+        n1, n2, n3, n4 = ((n == k).sum() for k in (1, 2, 3, 4))
+        discounts = np.array([0.5, 0.75, 0.9])      # where there are too few n-grams to estimate them
+        if n1 and n2 and n3 and n4:
+            y = n1 / (n1 + 2 * n2)
+            discounts = np.maximum(0.05, [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+        less = np.minimum(discounts[np.minimum(n, 3) - 1], n)
+        contexts, at = np.unique(gram >> np.uint64(8), return_inverse=True)
+        total = np.bincount(at, n)
+        back = np.bincount(at, less) / total
+        below = gram & np.uint64((1 << 8 * (size - 1)) - 1)
+        p = (n - less) / total[at] + back[at] * shorter[1][np.searchsorted(shorter[0], below)]
+        yield size, "p", gram, p
+        yield size, "back", contexts, back
+        shorter = (gram, p)
 
 
 class Model:
     """The probabilities as hash tables of numpy arrays, for lookups of many n-grams at once."""
 
-    def __init__(self, rows: pd.DataFrame) -> None:
+    def __init__(self, counts: pd.DataFrame) -> None:
         self.tables: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
-        for (lang, size), part in rows.groupby(["lang", "size"]):
-            for column in ("p", "back"):
-                own = part[part[column].notna()]
-                key = own["gram"].to_numpy().view(np.uint64)
-                order = np.argsort(key)
-                self.tables[lang, size, column] = (key[order], np.log(own[column].to_numpy(np.float64)[order]))
+        for lang, own in counts.groupby("lang"):
+            for size, column, key, value in kneser_ney(own):
+                self.tables[lang, size, column] = (key, np.log(value))
 
     def find(self, lang: str, size: int, column: str, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, values = self.tables[lang, size, column]
@@ -135,9 +119,8 @@ def train(trusted: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     sample = trusted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     counts = sample.select("lang", "text").mapInPandas(_grams, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
-    rows = kneser_ney(common.store(counts, "grams")).select(
-        "lang", F.col("size").cast("byte"), "gram", F.col("p").cast("float"), F.col("back").cast("float"))
-    return Model(rows.toPandas())
+    # Bounded by the size of the sample.
+    return Model(counts.toPandas())
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
