@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from headway import config
-from headway.functions.times import iso_to_ts, whole_seconds
+from headway.functions.times import iso_to_ts, whole_seconds, floor_bucket
 from headway.operators.dedupe import keep_first
 
 ENTRY_KEY = list(config.ENTRY_KEY)
@@ -54,11 +54,10 @@ def fold_into_buckets(predictions: DataFrame, bucket_seconds: int) -> DataFrame:
     Buckets no wider than a session gap never split a session of that gap:
     neighbours inside one bucket are always less than a bucket apart.
     """
-    width_us = bucket_seconds * 1_000_000
     return (
         predictions
         .filter(F.col("event_ts").isNotNull())
-        .withColumn("_bucket", F.expr(f"unix_micros(event_ts) div {width_us}"))
+        .withColumn("_bucket", floor_bucket("event_ts", bucket_seconds))
         .groupBy(*ENTRY_KEY, "_bucket")
         .agg(
             F.min("event_ts").alias("_first_ts"),

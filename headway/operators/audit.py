@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from headway.functions.times import iso_to_ts
+
 from headway.functions.times import seconds_between
 
 
@@ -36,7 +38,7 @@ def source_counts_by_hour(messages: DataFrame, day: Column) -> DataFrame:
 
 
 def raw_ingested_at(raw_loads: DataFrame) -> Column:
-    return F.try_variant_get(F.try_parse_json(F.col("raw")), "$.ingested_at", "timestamp")
+    return iso_to_ts(F.try_variant_get(F.try_parse_json(F.col("raw")), "$.ingested_at", "string"))
 
 
 def landed_counts_by_hour(raw_loads: DataFrame, day: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from headway.functions.times import iso_to_ts
 from headway import config
 from headway.functions.hashing import to_message_json
 from headway.sources.payloads import has_all_keys, json_text, text_field
@@ -73,7 +74,7 @@ def normalize_arrivals(elements: DataFrame, line_catalog: DataFrame) -> tuple[Da
     fields = {name: text_field(rec, key).alias(name) for name, key in ARRIVAL_FIELDS}
     arrivals = ok.select(
         "response_id",
-        *_envelope("arrival", F.try_variant_get(rec, "$.timestamp", "timestamp"), F.col("fetched_at")),
+        *_envelope("arrival", iso_to_ts(text_field(rec, "timestamp")), F.col("fetched_at")),
         fields["line_id"],
         F.try_variant_get(rec, "$.timeToStation", "int").alias("time_to_station"),
         *[fields[n] for n, _ in ARRIVAL_FIELDS if n != "line_id"],
@@ -122,7 +123,7 @@ def normalize_disruptions(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rec = F.col("record")
     complete, incomplete = enforce_contract(elements, config.DISRUPTION_REQUIRED_KEYS)
-    last_update = F.try_to_timestamp(F.nullif(text_field(rec, "lastUpdate"), F.lit("")))
+    last_update = iso_to_ts(text_field(rec, "lastUpdate"))
     rows = complete.select(
         "response_id",
         *_envelope("disruption", F.coalesce(last_update, F.col("fetched_at")), F.col("fetched_at")),

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from headway.functions.times import floor_bucket
+
 
 def _bucket(ts: str, seconds: int) -> Column:
-    # Integer division keeps bucket edges exact at microsecond precision.
-    return F.expr(f"unix_micros(`{ts}`) div {seconds * 1_000_000}")
+    return floor_bucket(F.col(f"`{ts}`"), seconds)
 
 
 def gap_runs(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int) -> DataFrame:

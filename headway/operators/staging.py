@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from headway import config
+from headway.functions.times import iso_to_ts
 from headway.functions.hashing import prediction_key, row_fingerprint
 from headway.operators.dedupe import keep_first
 
@@ -36,6 +37,8 @@ STAGED_COLUMNS = [name for name, _, _ in STAGED_FIELDS] + ["loaded_at", "row_fin
 
 def field(variant: Column, key: str, typ: str) -> Column:
     """A typed field read by key; absent or unconvertible gives null, never an error."""
+    if typ == "timestamp":
+        return iso_to_ts(F.try_variant_get(variant, f"$.{key}", "string"))
     return F.try_variant_get(variant, f"$.{key}", typ)
 
 

@@ -36,8 +36,10 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Rejected message text read back, one message per line, as ``value_str``."""
-    return spark.read.text(path).withColumnRenamed("value", "value_str")
+    """Rejected message text read back unchanged, one row per message, as ``value_str``."""
+    from headway.operators.ingest import original_text
+
+    return spark.read.option("lineSep", "\n").text(path).select(original_text().alias("value_str"))
 
 
 def count_rows_cheaply(df: DataFrame, limit: int) -> int:
