@@ -113,11 +113,13 @@ class Model:
         return out
 
 
-def train(trusted: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
+def train(docs: DataFrame, trusted: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     """A model of at most ``texts`` of the ``trusted`` texts of each ``lang``, chosen by hash."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = trusted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
-    counts = sample.select("lang", "text").mapInPandas(_grams, "lang string, gram long, n long").groupBy(
+    # The ids of the sample are bounded, so they go to the texts and not the texts to them.
+    chosen = docs.select("doc_id", "lang", "text").join(F.broadcast(sample.select("doc_id")), "doc_id")
+    counts = chosen.select("lang", "text").mapInPandas(_grams, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
     # Bounded by the size of the sample.
     return Model(counts.toPandas())
@@ -163,9 +165,9 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, texts: int = TRAINING_TEXTS,
     limit of all. Without any trusted text there is nothing to judge by, and
     all texts pass. Returns ``doc_id, lang, perplexity, limit, kept``.
     """
-    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi").where(
-        "lang is not null and text <> ''")
-    model = train(trusted, texts)
+    trusted = docs.where("lang is not null and text <> ''").select("doc_id", "lang").join(
+        trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    model = train(docs, trusted, texts)
     if not model.tables:
         text = F.coalesce(F.trim("text"), F.lit(""))
         return docs.select("doc_id", "lang", F.lit(None).cast("double").alias("perplexity"),

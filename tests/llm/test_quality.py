@@ -15,7 +15,7 @@ from tests.conftest import data_root
 def test_probabilities_add_up_and_equal_a_direct_model(spark):
     texts = ["abracadabra abba", "a cab", "drab crab", "bad cad", "abracadabra"] * 2 + ["dab"]
     docs = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
-    model = quality.train(docs)
+    model = quality.train(docs, docs.select("doc_id", "lang"))
     for context in (b"\n\n\n\n", b"abra", b"zzzz", b" cab"):
         key = np.uint64(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
         assert np.exp(model.log("xx", key)).sum() == pytest.approx(1)
