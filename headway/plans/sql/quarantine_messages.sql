@@ -7,7 +7,7 @@ WITH m AS (
     FROM feed_messages
     WHERE topic = 'transit.arrivals'
 )
-SELECT coalesce(value_str, '') AS value_str
+SELECT value_str
 FROM m
 WHERE json_extract_string(j, '$.event_type') IS NULL
    OR try_cast(json_extract_string(j, '$.event_ts') AS TIMESTAMPTZ) IS NULL
