@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from headway.operators.dedupe import keep_first
 from headway.operators.sequences import carry_forward, next_in_order, previous_in_order
@@ -83,24 +83,29 @@ def disruption_lead_time(disruptions: DataFrame, windows: DataFrame, drop_below_
     """Per disruption, seconds from its announcement to the line's next reliability drop.
 
     A drop is a 5-minute window of the line whose completed share falls
-    below ``drop_below_pct`` (with at least one arrival). The lookup joins
-    each disruption with the line's drop windows of the same and the next
-    day only, then keeps the earliest drop at or after the announcement.
+    below ``drop_below_pct`` (with at least one arrival). The next drop may
+    come at any distance: it is the first one left on the day of the
+    announcement, or else the first of the next day that has any. Every
+    disruption row gives one result, also rows that are equal.
     """
-    line_windows = (windows.groupBy("line_id", "window_start")
-                    .agg(F.sum("n_total").alias("n_total"), F.sum("n_completed").alias("n_completed"))
-                    .filter(F.col("n_total") > 0)
-                    .filter(F.lit(100.0) * F.col("n_completed") / F.col("n_total") < drop_below_pct)
-                    .select(F.col("line_id").alias("_line"), F.col("window_start").alias("drop_start"),
-                            F.to_date("window_start").alias("_day")))
-    d = (disruptions.select("line_id", "category", "event_ts", "ingested_at")
-         .withColumn("_days", F.array(F.to_date("event_ts"), F.date_add(F.to_date("event_ts"), 1)))
-         .withColumn("_day", F.explode("_days")).drop("_days"))
-    joined = d.join(line_windows, (d["line_id"] == line_windows["_line"]) & (d["_day"] == line_windows["_day"])
-                    & (line_windows["drop_start"] >= d["event_ts"]), "left")
-    first_drop = (joined.groupBy("line_id", "category", "event_ts", "ingested_at")
-                  .agg(F.min("drop_start").alias("next_drop_start")))
-    return first_drop.select(
+    drops = (windows.groupBy("line_id", "window_start")
+             .agg(F.sum("n_total").alias("n_total"), F.sum("n_completed").alias("n_completed"))
+             .filter(F.col("n_total") > 0)
+             .filter(F.lit(100.0) * F.col("n_completed") / F.col("n_total") < drop_below_pct)
+             .select("line_id", F.col("window_start").alias("drop_start"), F.to_date("window_start").alias("_day")))
+    announced = (disruptions.filter(F.col("line_id").isNotNull() & F.col("event_ts").isNotNull())
+                 .select("line_id", "event_ts", F.to_date("event_ts").alias("_day")).distinct())
+    # One row per line and day, so the ordering below is over days and not over windows.
+    days = (drops.select("line_id", "_day", "drop_start")
+            .unionByName(announced.select("line_id", "_day", F.lit(None).cast("timestamp").alias("drop_start")))
+            .groupBy("line_id", "_day").agg(F.min("drop_start").alias("_first")))
+    later = Window.partitionBy("line_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    days = days.select("line_id", "_day", F.min("_first").over(later).alias("_later"))
+    same_day = (announced.join(drops, ["line_id", "_day"]).filter(F.col("drop_start") >= F.col("event_ts"))
+                .groupBy("line_id", "event_ts").agg(F.min("drop_start").alias("_today")))
+    found = (announced.join(days, ["line_id", "_day"], "left").join(same_day, ["line_id", "event_ts"], "left")
+             .select("line_id", "event_ts", F.coalesce("_today", "_later").alias("next_drop_start")))
+    return disruptions.select("line_id", "category", "event_ts").join(found, ["line_id", "event_ts"], "left").select(
         "line_id", "category", F.col("event_ts").alias("announced_at"), "next_drop_start",
         ((F.unix_micros("next_drop_start") - F.unix_micros("event_ts")) / F.lit(1e6)).alias("lead_time_s"))
 

@@ -121,7 +121,6 @@ def test_disruption_lead_time_matches_a_brute_force_search(spark):
     drops = [(r.line_id, naive(r.window_start)) for r in windows.collect() if 100 * r.n_completed / r.n_total < 50]
     want = {}
     for r in disruptions.collect():
-        later = [t for line, t in drops if line == r.line_id and t >= naive(r.event_ts)
-                 and (t.date() - naive(r.event_ts).date()).days <= 1]
+        later = [t for line, t in drops if line == r.line_id and t >= naive(r.event_ts)]
         want[(r.line_id, naive(r.event_ts))] = (min(later) - naive(r.event_ts)).total_seconds() if later else None
     assert got == want

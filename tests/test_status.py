@@ -49,3 +49,22 @@ def test_arrival_takes_the_latest_status_at_or_before_its_last_event(spark):
     assert got == {"1": (None, None), "2": (10, naive(t0)), "3": (10, naive(t0)),
                    "4": (9, naive(t0 + dt.timedelta(hours=2))), "5": (10, naive(t0 + dt.timedelta(days=1))),
                    "6": (None, None)}
+
+
+def test_lead_time_reaches_any_distance_and_keeps_equal_disruptions(spark):
+    from headway.operators import status
+
+    at = lambda day, clock: ts(f"2026-03-{day:02d} {clock}")
+    disruptions = spark.createDataFrame(
+        [("amber", "works", at(2, "08:00:00")), ("amber", "works", at(2, "08:00:00")), ("amber", "fault", at(7, "09:01:00")),
+         ("amber", "fault", at(7, "10:00:00")), (None, "works", at(2, "08:00:00")), ("amber", None, None)],
+        "line_id string, category string, event_ts timestamp")
+    windows = spark.createDataFrame(
+        [("amber", at(2, "07:00:00"), 4, 0), ("amber", at(2, "09:00:00"), 4, 2), ("amber", at(7, "09:00:00"), 4, 1),
+         ("amber", at(7, "09:05:00"), 1, 0)],
+        "line_id string, window_start timestamp, n_total long, n_completed long")
+    got = sorted((str(r.line_id), str(r.category), str(r.lead_time_s))
+                 for r in status.disruption_lead_time(disruptions, windows).collect())
+    five_days = str(5 * 86400 + 3600.0)
+    assert got == sorted([("amber", "works", five_days), ("amber", "works", five_days), ("amber", "fault", "240.0"),
+                          ("amber", "fault", "None"), ("None", "works", "None"), ("amber", "None", "None")])
