@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from headway.session import run_dir
 
 
 def summary_aggs(value: Column, prefix: str = "", suffix: str = "",
@@ -44,47 +48,54 @@ def summarize(df: DataFrame, keys: Sequence[str], value: Column,
               approx: bool = False, accuracy: int = 10_000, written: bool = False) -> DataFrame:
     """One summary row per group ``keys`` (or one row overall), percentiles exact.
 
-    When every group is small enough for one task to hold its distinct
-    values, this is a single aggregation with Spark's exact percentile. A
-    larger group switches the percentiles to rank selection
-    (``exact_percentiles``), which never gathers a group in one task.
-    ``approx=True`` always uses the bounded quantile sketch instead.
+    Values are seconds with fractions. Rows are first counted per whole
+    second, which tells in which seconds the needed ranks lie. Only inside
+    those are distinct values counted, at most a million for microseconds,
+    however many rows a group has. Nulls are ignored; a null key is a group.
+    ``approx=True`` uses a bounded quantile sketch instead.
     ``written=True`` says ``df`` is already a stored table, cheap to read twice.
     """
-    from headway.functions.percentiles import SMALL_ENOUGH, exact_percentiles
-    from headway.session import run_dir
-
     keys = list(keys)
     if approx:
-        grouped = df.groupBy(*keys) if keys else df.groupBy()
-        return grouped.agg(*summary_aggs(value, approx=True, accuracy=accuracy, names=names))
-    # The summarised column is written once: the size check and the
-    # percentile passes then read this narrow table, not the source again.
+        return df.groupBy(*keys).agg(*summary_aggs(value, approx=True, accuracy=accuracy, names=names))
+    spark = df.sparkSession
+    values = df.select(*keys, value.cast("double").alias("_value"))
     if not written:
-        spark = df.sparkSession
         path = run_dir(spark, "summary_values")
-        df.select(*keys, value.alias("_value")).write.parquet(path)
-        df = spark.read.parquet(path)
-        value = F.col("_value")
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    sizes = grouped.agg(F.count(value).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= SMALL_ENOUGH:
-        return grouped.agg(*summary_aggs(value, names=names))
-    n, mn, avg, p50, p99, mx = names
-    base = grouped.agg(F.count(value).alias(n), F.min(value).cast("double").alias(mn),
-                       F.avg(value).alias(avg), F.max(value).cast("double").alias(mx))
-    pct = exact_percentiles(df, keys, value, [0.5, 0.99], [p50, p99], accuracy)
-    if keys:
-        renamed = pct.select(*[F.col(k).alias(f"_p_{k}") for k in keys], p50, p99)
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & base[k].eqNullSafe(renamed[f"_p_{k}"])
-        joined = base.join(renamed, cond, "left")
-    else:
-        # Both sides hold exactly one row; they are combined by a one-row union.
-        joined = base.select("*", F.lit(None).cast("double").alias(p50), F.lit(None).cast("double").alias(p99)) \
-            .unionByName(pct.select(*[F.lit(None).alias(c) for c in (n, mn, avg, mx)], p50, p99),
-                         allowMissingColumns=True) \
-            .agg(*[F.max(c).alias(c) for c in (n, mn, avg, mx, p50, p99)])
-    return joined.select(*keys, n, mn, avg, p50, p99, mx)
+        values.write.parquet(path)
+        values = spark.read.parquet(path)
+    values = values.withColumn("_second", F.floor("_value"))
+
+    group = Window.partitionBy(*keys)
+    seconds = values.groupBy(*keys, "_second").agg(
+        F.count("_value").alias("_rows"), F.min("_value").alias("_min"), F.max("_value").alias("_max"),
+        F.sum("_value").alias("_sum"))
+    seconds = seconds.select(
+        *keys, "_second", "_rows", F.sum("_rows").over(group).alias("_n"), F.min("_min").over(group).alias("_min"),
+        F.max("_max").over(group).alias("_max"), F.sum("_sum").over(group).alias("_sum"),
+        (F.sum("_rows").over(group.orderBy("_second")) - F.col("_rows")).alias("_before"))
+
+    # Where each percentile lies among the sorted values, counted from 0.
+    places = [F.lit(p) * (F.col("_n") - 1) for p in (0.5, 0.99)]
+    ranks = [side(place) for place in places for side in (F.floor, F.ceil)]
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_rows"))
+
+    # A few rows for each group, written so that their size is known when they are joined.
+    path = run_dir(spark, "summary_seconds")
+    seconds.where(reduce(or_, map(holds, ranks)) | (F.col("_n") == 0)).drop("_rows").write.parquet(path)
+    wanted = spark.read.parquet(path).withColumnsRenamed({c: f"_of_{c}" for c in [*keys, "_second"]})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_second"]])
+    about = ["_n", "_min", "_max", "_sum"]
+    distinct = values.join(wanted, same).groupBy(*keys, "_second", "_before", *about, "_value").agg(
+        F.count("_value").alias("_rows"))
+    inside = Window.partitionBy(*keys, "_second").orderBy("_value")
+    distinct = distinct.withColumn("_before", F.col("_before") + F.sum("_rows").over(inside) - F.col("_rows"))
+    found = distinct.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in about],
+        *[F.max(F.when(holds(rank), F.col("_value"))).alias(f"_rank{k}") for k, rank in enumerate(ranks)])
+    p50, p99 = (F.col(f"_rank{k}") + (place - F.floor(place)) * (F.col(f"_rank{k + 1}") - F.col(f"_rank{k}"))
+                for k, place in zip((0, 2), places))
+    results = (F.coalesce("_n", F.lit(0)).cast("long"), F.col("_min"), F.try_divide("_sum", "_n"), p50, p99, F.col("_max"))
+    return found.select(*keys, *[column.alias(name) for column, name in zip(results, names)])

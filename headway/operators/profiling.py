@@ -31,7 +31,7 @@ _SUMMARY = ("n", "min_s", "avg_s", "p50_s", "p99_s", "max_s")
 def skew_summary(df: DataFrame, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Summary of ``skew_s``; the watermark delay must sit above its maximum.
 
-    The exact form keeps every distinct skew of the group; ``approx=True``
+    The exact form reads the skews twice; ``approx=True`` reads them once and
     uses a quantile sketch whose rank error is at most ``1/accuracy`` of n.
     """
     return summarize(add_skew(df), [], F.col("skew_s"), names=_SUMMARY, approx=approx, accuracy=accuracy)
