@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from headway.sources.tables import read_named
 # Bytes that a task hands to a Python worker at once.
 BATCH_BYTES = 8 << 20
 
+# Links between ids that a task connects in memory at once.
+TASK_LINKS = 1 << 20
+
 # The white space that separates words; every other character belongs to a word.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -79,25 +83,49 @@ def _closer(pairs: DataFrame) -> DataFrame:
     return small.where("hi <> lo").distinct()
 
 
+def _stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links ``(hi, lo)`` that connect the same ids, each with the smallest it reaches within the task's links."""
+    held, size = [], 0
+
+    def joined() -> pd.DataFrame:
+        ids, ends = np.unique(pd.concat(held)[["hi", "lo"]].to_numpy(), return_inverse=True)
+        one, two = ends.reshape(-1, 2).T
+        root = np.arange(len(ids))
+        while (root[one] != root[two]).any():
+            a, b = root[one], root[two]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+        low = root != np.arange(len(ids))
+        return pd.DataFrame({"hi": ids[low], "lo": ids[root[low]]})
+
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= TASK_LINKS:
+            yield joined()
+            held, size = [], 0
+    if size:
+        yield joined()
+
+
 def connected(edges: DataFrame, label: str = "components") -> DataFrame:
     """The smallest id reachable from each id over undirected ``(a, b)`` links.
 
-    Returns ``(id, component)`` for every id that has a link. Alternates
-    large-star and small-star steps: each hangs a node's neighbours on the
-    smallest of them, so components of any shape shrink to stars in a
-    logarithmic number of steps. Every step is two aggregations by key and a
-    join on it, which lets Spark combine and split a node with very many
-    links; no component is ever gathered in one place.
+    Returns ``(id, component)`` for every id that reaches a smaller one.
+    ``edges`` is read several times, so it should be a written table. Tasks
+    first connect the links that they hold anyway. Between them, large-star
+    and small-star steps hang a node's neighbours on the smallest of them, so
+    components of any shape shrink to stars in a logarithmic number of steps.
+    Every step is two aggregations by key and a join on it, which lets Spark
+    combine and split a node with very many links; no component is ever
+    gathered in one place.
     """
-    pairs = store(edges.where("a <> b").select(F.greatest("a", "b").alias("hi"),
-                                               F.least("a", "b").alias("lo")).distinct(), label)
-    state = None
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
     while True:
-        # Two steps for each written table: small tables cost more to write than to join.
-        pairs = store(_closer(_closer(pairs)), label)
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
-    ids = pairs.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))
-    return ids.union(pairs.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct())
+        pairs = store(_closer(pairs).mapInPandas(_stars, "hi long, lo long"), label)
+        # All is done once every id hangs on one other, which hangs on none.
+        ends = pairs.select(F.col("hi").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            pairs.select("lo", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if not ends.where("up > 1 or up = 1 and down = 1").count():
+            return pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

@@ -3,8 +3,9 @@
 The model is an interpolated modified Kneser-Ney model of characters, one for
 each language, trained on a bounded sample of texts that people labelled as
 good. Spark counts the n-grams; the counts of the sample are few enough for
-one machine, which turns them into probabilities for all tasks. A text is as good as its perplexity is low; each language has its
-own limit, a quantile over all of its trusted texts.
+one machine, which turns them into probabilities for all tasks. A text is as
+good as its perplexity is low; each language has its own limit, a quantile
+over all of its trusted texts.
 """
 
 from __future__ import annotations
