@@ -18,6 +18,8 @@ BATCH_BYTES = 8 << 20
 
 # Links between ids that a task connects in memory at once.
 TASK_LINKS = 1 << 20
+# Tasks whose connected links go to one task of the pass that follows.
+MERGED_TASKS = 16
 
 # The white space that separates words; every other character belongs to a word.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,19 +115,23 @@ def connected(edges: DataFrame, label: str = "components") -> DataFrame:
     """The smallest id reachable from each id over undirected ``(a, b)`` links.
 
     Returns ``(id, component)`` for every id that reaches a smaller one.
-    ``edges`` is read several times, so it should be a written table. Tasks
-    first connect the links that they hold anyway. Between them, large-star
-    and small-star steps hang a node's neighbours on the smallest of them, so
+    ``edges`` should be a written table. Tasks connect the links that they
+    read, then each task of a second pass connects what several of them left,
+    a bounded number of links at a time. Between tasks, a large-star and a
+    small-star step hang a node's neighbours on the smallest of them, so
     components of any shape shrink to stars in a logarithmic number of steps.
-    Every step is two aggregations by key and a join on it, which lets Spark
+    Each of these is two aggregations by key and a join on it, which lets Spark
     combine and split a node with very many links; no component is ever
     gathered in one place.
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
     while True:
-        pairs = store(_closer(pairs).mapInPandas(_stars, "hi long, lo long"), label)
+        pairs = store(pairs.mapInPandas(_stars, "hi long, lo long"), label)
+        merged = pairs.coalesce(max(1, len(pairs.inputFiles()) // MERGED_TASKS))
+        pairs = store(merged.mapInPandas(_stars, "hi long, lo long"), label)
         # All is done once every id hangs on one other, which hangs on none.
         ends = pairs.select(F.col("hi").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
             pairs.select("lo", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
         if not ends.where("up > 1 or up = 1 and down = 1").count():
             return pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+        pairs = store(_closer(pairs), label)
