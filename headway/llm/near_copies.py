@@ -61,16 +61,21 @@ def _signatures(size: int):
 
 
 def _labels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each document and tree, with the tree's part of the signature."""
+    """One row for each document and tree, with the tree's part of the signature and one bit of each of its values."""
     size = 4 * DEPTH
     for frame in frames:
+        values = np.frombuffer(b"".join(frame["signature"]), ">u4").reshape(-1, TREES * DEPTH)
+        bits = [row.tobytes() for row in np.packbits(words.mixed(values.astype(np.uint64)) & np.uint64(1) > 0, axis=1)]
         for tree in range(TREES):
             yield pd.DataFrame({"tree": tree, "label": [s[tree * size:(tree + 1) * size] for s in frame["signature"]],
-                                "doc_id": frame["doc_id"], "part": frame["part"]})
+                                "doc_id": frame["doc_id"], "part": frame["part"], "bits": bits})
 
 
-def _neighbours(reach: int):
-    """Pairs of rows at most ``reach`` apart, of different parts; outermost rows are passed on with their task."""
+def _neighbours(reach: int, unlike: float):
+    """Pairs of rows at most ``reach`` apart, of different parts and with at most ``unlike`` differing bits.
+
+    Outermost rows are passed on with their task.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, last, begun = TaskContext.get().partitionId(), None, False
         for frame in frames:
@@ -79,6 +84,7 @@ def _neighbours(reach: int):
             old = 0 if last is None else len(last)
             rows = frame if last is None else pd.concat([last, frame])
             values = np.frombuffer(b"".join(rows["label"]), ">u4").reshape(-1, DEPTH)[:, :SHARED]
+            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
             tree, ids, part = (rows[c].to_numpy() for c in ("tree", "doc_id", "part"))
             # Rows of one run share a tree and the start of their labels.
             new = (values[1:] != values[:-1]).any(axis=1) | (tree[1:] != tree[:-1])
@@ -91,8 +97,10 @@ def _neighbours(reach: int):
             for k in range(1, min(reach, len(rows) - 1) + 1):
                 pair = (run_of[k:] == run_of[:-k]) & (part[k:] != part[:-k])
                 pair[:max(0, old - k)] = False
-                one.append(ids[:-k][pair])
-                two.append(ids[k:][pair])
+                pair = np.flatnonzero(pair)
+                pair = pair[np.bitwise_count(bits[pair] ^ bits[pair + k]).sum(axis=1) <= unlike]
+                one.append(ids[pair])
+                two.append(ids[pair + k])
             if one:
                 yield pd.DataFrame({"a": np.concatenate(one), "b": np.concatenate(two), "place": None, "tree": None,
                                     "label": None})
@@ -104,11 +112,18 @@ def _neighbours(reach: int):
     return run
 
 
-def candidates(signatures: DataFrame, reach: int = 1) -> DataFrame:
-    """Distinct ``(a, b)`` with ``a < b`` that are neighbours in a tree and of different ``part``."""
-    labels = signatures.mapInPandas(_labels, "tree int, label binary, doc_id long, part long")
+def candidates(signatures: DataFrame, share: float, reach: int = 1) -> DataFrame:
+    """Distinct ``(a, b)`` with ``a < b`` that are neighbours in a tree and of different ``part``.
+
+    One bit of each MinHash value goes along, so that neighbours far less
+    alike than ``share`` are left out before their signatures are fetched.
+    """
+    # Bits differ in half of the values that do; five standard deviations are allowed for.
+    differ = (1 - share) / 2
+    unlike = TREES * DEPTH * differ + 5 * (TREES * DEPTH * differ * (1 - differ)) ** 0.5
+    labels = signatures.mapInPandas(_labels, "tree int, label binary, doc_id long, part long, bits binary")
     rows = common.store(labels.repartitionByRange("tree", "label", "doc_id").sortWithinPartitions("tree", "label", "doc_id")
-                        .mapInPandas(_neighbours(reach), "a long, b long, place long, tree int, label binary"), "neighbours")
+                        .mapInPandas(_neighbours(reach, unlike), "a long, b long, place long, tree int, label binary"), "neighbours")
     # Two rows for each task: its last document and the first of the next task are neighbours too.
     order = Window.orderBy("place")
     across = rows.where("place is not null").select(
@@ -165,10 +180,10 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
         return common.store(some.join(a, "a").join(b, "b").select("a", "b", "a_signature", "b_signature").mapInArrow(
             _agreement, "a long, b long, likely double").where(F.col("likely") >= share - 4 * error), "likely")
 
-    near = likely(candidates(items.select("doc_id", "signature", F.col("doc_id").alias("part"))))
+    near = likely(candidates(items.select("doc_id", "signature", F.col("doc_id").alias("part")), share))
     parts = common.connected(near.where(F.col("likely") >= share + 2 * error)).withColumnRenamed("id", "doc_id")
     far = candidates(items.join(parts, "doc_id", "left").select(
-        "doc_id", "signature", F.coalesce("component", "doc_id").alias("part")), REACH)
+        "doc_id", "signature", F.coalesce("component", "doc_id").alias("part")), share, REACH)
     pairs = near.union(likely(far.join(near, ["a", "b"], "left_anti")))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = common.store(docs.select("doc_id", "text").join(wanted, "doc_id"), "likely-texts")
