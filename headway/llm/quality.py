@@ -5,7 +5,9 @@ each language, trained on a bounded sample of texts that people labelled as
 good. Spark counts the n-grams; the counts of the sample are few enough for
 one machine, which turns them into probabilities for all tasks. A text is as
 good as its perplexity is low; each language has its own limit, a quantile
-over all of its trusted texts.
+over all of its trusted texts. For that, no text is read by a model that it
+trained: the sample is dealt into folds, and a model of the other folds reads
+each of them.
 """
 
 from __future__ import annotations
@@ -23,11 +25,14 @@ from headway.llm import common
 ORDER = 5
 # Trusted texts for each language that the model is trained on, at most.
 TRAINING_TEXTS = 3000
+# Parts of the sample that are left out in turn to set the limits.
+FOLDS = 5
 # Share of trusted texts that a language's limit lets pass.
 PASSING = 0.995
 # How much worse than that quantile a text may be; limits of small languages are rough.
 MARGIN = 1.05
 _PAD = b"\n" * (ORDER - 1)
+_PERPLEXITIES = "doc_id long, lang string, perplexity double"
 
 
 def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,13 +49,13 @@ def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for lang, same in frame.groupby("lang"):
+        for (lang, fold), same in frame.groupby(["lang", "fold"]):
             key, begin, end = _keys(same["text"].tolist())
             edge = np.zeros(len(key) + 1, np.int64)
             np.add.at(edge, begin, 1)
             np.add.at(edge, end, -1)
             found, n = np.unique(key[np.cumsum(edge[:-1]) > 0], return_counts=True)
-            yield pd.DataFrame({"lang": lang, "gram": found.view(np.int64), "n": n})
+            yield pd.DataFrame({"lang": lang, "fold": fold, "gram": found.view(np.int64), "n": n})
 
 
 def kneser_ney(counts: pd.DataFrame) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
@@ -114,16 +119,50 @@ class Model:
         return out
 
 
-def train(docs: DataFrame, trusted: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
-    """A model of at most ``texts`` of the ``trusted`` texts of each ``lang``, chosen by hash."""
+def training_texts(docs: DataFrame, trusted: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
+    """At most ``texts`` of the ``trusted`` texts of each ``lang``, chosen by hash and dealt into folds."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = trusted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     # The ids of the sample are bounded, so they go to the texts and not the texts to them.
-    chosen = docs.select("doc_id", "lang", "text").join(F.broadcast(sample.select("doc_id")), "doc_id")
-    counts = chosen.select("lang", "text").mapInPandas(_grams, "lang string, gram long, n long").groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n"))
-    # Bounded by the size of the sample.
-    return Model(counts.toPandas())
+    sample = F.broadcast(sample.select("doc_id", (F.col("place") % FOLDS).alias("fold")))
+    return common.store(docs.select("doc_id", "lang", "text").join(sample, "doc_id"), "training-texts")
+
+
+def gram_counts(sample: DataFrame) -> DataFrame:
+    """How often each fold of each language has an n-gram."""
+    return common.store(sample.select("lang", "fold", "text").mapInPandas(
+        _grams, "lang string, fold int, gram long, n long").groupBy("lang", "fold", "gram").agg(F.sum("n").alias("n")), "grams")
+
+
+def fitted(counts: DataFrame) -> Model:
+    """A model of the counted folds; their number of n-grams is bounded by the size of the sample."""
+    return Model(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+
+
+def train(docs: DataFrame, trusted: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
+    """A model of at most ``texts`` of the ``trusted`` texts of each ``lang``."""
+    return fitted(gram_counts(training_texts(docs, trusted, texts)))
+
+
+def _read(model: Model, frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``perplexities`` of the texts of ``frame``."""
+    known = sorted({lang for lang, _, _ in model.tables})
+    size = frame["text"].str.len().fillna(0).to_numpy(np.int64)
+    for i, j in common.groups_of(size, size, 1 << 20):
+        part = frame.iloc[i:j]
+        best = np.full(len(part), np.nan)
+        for lang in known:
+            mine = np.flatnonzero(((part["lang"] == lang) | ~part["lang"].isin(known)).to_numpy())
+            if not len(mine):
+                continue
+            key, begin, end = _keys(part["text"].iloc[mine].tolist())
+            found, at = np.unique(key, return_inverse=True)
+            total = np.concatenate([[0.0], np.cumsum(model.log(lang, found)[at])])
+            n = end - begin
+            value = np.where(n > 0, np.exp(-(total[end] - total[begin]) / np.maximum(n, 1)), np.nan)
+            best[mine] = np.fmin(best[mine], value)
+        yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "lang": part["lang"].to_numpy(),
+                            "perplexity": pd.array(np.where(np.isnan(best), None, best), "Float64")})
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -135,25 +174,25 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = sorted({lang for lang, _, _ in shared.value.tables})
         for frame in frames:
-            size = frame["text"].str.len().fillna(0).to_numpy(np.int64)
-            for i, j in common.groups_of(size, size, 1 << 20):
-                part = frame.iloc[i:j]
-                best = np.full(len(part), np.nan)
-                for lang in known:
-                    mine = np.flatnonzero(((part["lang"] == lang) | ~part["lang"].isin(known)).to_numpy())
-                    if not len(mine):
-                        continue
-                    key, begin, end = _keys(part["text"].iloc[mine].tolist())
-                    found, at = np.unique(key, return_inverse=True)
-                    total = np.concatenate([[0.0], np.cumsum(shared.value.log(lang, found)[at])])
-                    n = end - begin
-                    value = np.where(n > 0, np.exp(-(total[end] - total[begin]) / np.maximum(n, 1)), np.nan)
-                    best[mine] = np.fmin(best[mine], value)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "lang": part["lang"].to_numpy(),
-                                    "perplexity": pd.array(np.where(np.isnan(best), None, best), "Float64")})
-    return docs.select("doc_id", "lang", "text").mapInPandas(run, "doc_id long, lang string, perplexity double")
+            yield from _read(shared.value, frame)
+    return docs.select("doc_id", "lang", "text").mapInPandas(run, _PERPLEXITIES)
+
+
+def unseen(sample: DataFrame, counts: DataFrame) -> DataFrame:
+    """``perplexities`` of the training texts, each under a model of the folds that it is not in.
+
+    The only text of a language has no such model, and its perplexity is null.
+    The size of the sample bounds what a task gets.
+    """
+    def run(texts: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
+        model = Model(grams.groupby(["lang", "gram"], as_index=False)["n"].sum())
+        return pd.concat(_read(model, texts)) if len(texts) else pd.DataFrame(columns=["doc_id", "lang", "perplexity"])
+
+    others = counts.withColumn("out", F.explode(F.array(*map(F.lit, range(FOLDS))))).where("out <> fold").select(
+        "lang", F.col("out").alias("fold"), "gram", "n")
+    return sample.select("doc_id", "lang", "fold", "text").groupBy("lang", "fold").cogroup(
+        others.groupBy("lang", "fold")).applyInPandas(run, _PERPLEXITIES)
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, texts: int = TRAINING_TEXTS, passing: float = PASSING,
@@ -162,26 +201,29 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, texts: int = TRAINING_TEXTS,
 
     ``docs`` has a unique ``doc_id``, ``text`` and ``lang``; ``trusted_ids``
     has the ``doc_id`` of texts known to be good. Empty and null texts don't
-    pass. A language without trusted texts, or a null one, has the highest
-    limit of all. Without any trusted text there is nothing to judge by, and
-    all texts pass. Returns ``doc_id, lang, perplexity, limit, kept``.
+    pass. A language with fewer than two trusted texts, or a null one, has the
+    highest limit of all. Without any limit there is nothing to judge by, and
+    all other texts pass. Returns ``doc_id, lang, perplexity, limit, kept``.
     """
     trusted = docs.where("lang is not null and text <> ''").select("doc_id", "lang").join(
         trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = train(docs, trusted, texts)
+    sample = training_texts(docs, trusted, texts)
+    counts = gram_counts(sample)
+    model = fitted(counts)
     if not model.tables:
         text = F.coalesce(F.trim("text"), F.lit(""))
         return docs.select("doc_id", "lang", F.lit(None).cast("double").alias("perplexity"),
                            F.lit(None).cast("double").alias("limit"), (text != "").alias("kept"))
     scores = common.store(perplexities(docs, model), "perplexities")
-    limits = scores.join(trusted.select("doc_id"), "doc_id").groupBy("lang").agg(
+    others = scores.join(trusted.select("doc_id"), "doc_id").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
+    limits = others.union(unseen(sample, counts)).groupBy("lang").agg(
         (F.percentile_approx("perplexity", passing, 10000) * margin).alias("limit"))
     # One row for each language of the model.
     limits = common.store(limits, "limits")
     highest = limits.agg(F.max("limit")).first()[0]
-    out = scores.join(F.broadcast(limits), "lang", "left").withColumn("limit", F.coalesce("limit", F.lit(highest)))
+    out = scores.join(F.broadcast(limits), "lang", "left").withColumn("limit", F.coalesce("limit", F.lit(highest).cast("double")))
     return out.select("doc_id", "lang", "perplexity", "limit",
-                      F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept"))
+                      (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))).alias("kept"))
 
 
 def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_keeps_good_texts_and_drops_bad_ones(spark):
     assert np.mean(kept[1]) > 0.97 and np.mean(kept[0]) < 0.4
 
 
+def test_keeps_good_texts_that_no_model_has_seen(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    docs = common.read(spark, folder, "documents")
+    trusted = quality.trusted_documents(spark, folder)
+    hidden = trusted.where("pmod(hash(doc_id), 4) = 0")
+    got = quality.judged(docs, trusted.subtract(hidden)).join(hidden, "doc_id").toPandas()
+    few = got[got["lang"] != "en"]
+    assert len(few) > 15 and few["kept"].mean() > 0.85 and got["kept"].mean() > 0.9
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "good text"), (2, "en", "good text here"), (3, "en", None), (4, "en", ""),
                                   (5, "xx", "good text"), (6, "en", "good text here")], "doc_id long, lang string, text string")
@@ -55,3 +65,6 @@ def test_odd_rows(spark):
     got = {r.doc_id: r.kept for r in quality.judged(docs, ids(99)).collect()}
     assert got == {1: True, 2: True, 3: False, 4: False, 5: True, 6: True}
     assert quality.judged(docs.limit(0), ids(1)).count() == 0
+    # One trusted text sets no limit.
+    got = {r.doc_id: r.kept for r in quality.judged(docs, ids(2)).collect()}
+    assert got == {1: True, 2: True, 3: False, 4: False, 5: True, 6: True}
