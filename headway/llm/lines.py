@@ -1,11 +1,12 @@
 """Line deduplication by aligning documents that share lines.
 
-Each line names the earliest document that has it, so a document gets a
-partner for every passage it repeats, and a line that very many documents
-share still makes one pair for each of them. A document and its partner are
+Each run of lines that is just long enough for a block names the earliest
+document that has it, so a document gets a partner for every passage it
+repeats, and a run that very many documents share still makes one pair for
+each of them. A document and its partner are
 aligned with a patience diff, which anchors on lines that are rare enough to
 occur once in both. Common blocks go from the later document. The earliest
-document with a line keeps it.
+document with a passage keeps it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from headway.llm import common
 
 # Characters that a common block must have.
 BLOCK_CHARS = 100
+# An odd number and its inverse modulo 2 ** 64, whose powers tell the places in a run apart.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def patience(a: list, b: list) -> list[tuple[int, int]]:
@@ -66,6 +71,33 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def _runs(least: int):
+    """Digests of each document's shortest runs of ``least`` characters from each line on and up to each line.
+
+    Every line of a longer block is in such a run that lies within the block.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if not len(frame):
+                continue
+            n = frame["lines"].str.len().to_numpy(np.int64)
+            lines = np.concatenate(frame["lines"].to_list()).view(np.uint64)
+            chars = np.concatenate([[0], np.cumsum(np.concatenate(frame["sizes"].to_list()), dtype=np.int64)])
+            end = np.cumsum(n)
+            doc = np.repeat(np.arange(len(n)), n)
+            power, inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(lines), x, np.uint64))) for x in (_BASE, _INVERSE))
+            sums = np.append(np.uint64(0), np.cumsum(lines * power[:-1]))
+            at = np.arange(len(lines))
+            to = np.searchsorted(chars, chars[:-1] + least)
+            since = np.searchsorted(chars, chars[1:] - least, side="right") - 1
+            down, up = to <= end[doc], since >= (end - n)[doc]
+            first, last = np.concatenate([at[down], since[up]]), np.concatenate([to[down], at[up] + 1])
+            found = pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[doc[first]],
+                                  "run": ((sums[last] - sums[first]) * inverse[first]).view(np.int64)})
+            yield found.drop_duplicates()
+    return run
+
+
 def _aligned(least: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -100,13 +132,10 @@ def remove_repeated_lines(docs: DataFrame, least: int = BLOCK_CHARS) -> DataFram
     rows = common.store(docs.where("text is not null").select(
         "doc_id", F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(split, lambda x: F.length(x)).alias("sizes")), "lines")
-    each = rows.select("doc_id", F.explode(F.arrays_zip("lines", "sizes")).alias("line")).groupBy(
-        "doc_id", F.col("line.lines").alias("line")).agg(F.sum("line.sizes").alias("size")).where("size > 0")
-    each = common.store(each, "each-line")
-    first = common.store(each.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-                         .where("owner < last").select("line", "owner"), "first-lines")
-    pairs = each.join(first, "line").where("owner < doc_id").groupBy("doc_id", "owner").agg(
-        F.sum("size").alias("shared")).where(F.col("shared") >= least).select("doc_id", "owner")
+    each = common.store(rows.mapInPandas(_runs(least), "doc_id long, run long"), "runs")
+    first = common.store(each.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                         .where("owner < last").select("run", "owner"), "first-runs")
+    pairs = each.join(first, "run").where("owner < doc_id").select("doc_id", "owner").distinct()
     partner = rows.select(F.col("doc_id").alias("owner"), F.col("lines").alias("other"))
     blocks = pairs.join(rows, "doc_id").join(partner, "owner").select("doc_id", "lines", "sizes", "other").mapInPandas(
         _aligned(least), "doc_id long, gone array<int>")

@@ -37,3 +37,14 @@ def test_later_documents_lose_shared_blocks(spark):
     assert {i: r.text for i, r in got.items()} == {**{i: "\n".join(t) for i, t in left.items()}, 10: None}
     assert {i: r.n_removed for i, r in got.items() if r.n_removed} == {2: 4, 3: 3, 4: 12, 8: 8}
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_every_shared_block_has_a_partner(spark):
+    x, y, long, short = "x" * 60, "y" * 60, "z" * 110, "s" * 20
+    # The lines of a block occur first in different documents, or only its long line occurs earlier.
+    texts = [[x, "1"], [y, "2"], ["3", x, y], [x, y, "4"], [long, "5"], ["6", long, short, ""], [long, short, "", "7"],
+             ["8", short, long], [x], [y, x]]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts, 1)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    left = texts[:3] + [["4"], texts[4], ["6", short, ""], ["7"], ["8", short], [x], [y, x]]
+    assert got == {i: "\n".join(t) for i, t in enumerate(left, 1)}
