@@ -56,14 +56,15 @@ def targets(per_source: DataFrame, weights: Sequence[float] = (1, 2, 3), share:
 
 def taken(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.0, repeats: int = 3,
           seed: int = 0) -> DataFrame:
-    """How often the mix takes each document.
+    """The virtual finish times at which the mix takes each document.
 
     ``docs`` has a unique ``doc_id``, ``source`` (null is a source of its own)
     and ``size``. The order within a source is a shuffle by hash, so reruns
     agree. A document is in the mix if at least half of it lies before the
     end, which keeps a source within half a document of its target. Adds
     ``source_size, target, weight, finish``, ``before`` (words of the source
-    ahead of the document), and ``times``.
+    ahead of the document), ``finishes`` (one time for each round of the source
+    in which the document is taken), and ``times``, their number.
     """
     docs = docs.withColumn("place", F.xxhash64(F.lit(seed), "doc_id"))
     docs = docs.withColumn("part", F.shiftrightunsigned("place", 64 - (PARTS.bit_length() - 1)))
@@ -78,11 +79,11 @@ def taken(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float =
     placed = placed.alias("d").join(parts.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
                                     & (F.col("d.part") == F.col("p.part"))).select(
         "d.*", "source_size", "weight", "finish", "target", (F.col("ahead") + F.col("inside")).alias("before"))
-    # Rounds of the source in which the document's middle comes before the end.
-    room = F.col("target") - F.col("before") - F.col("size") / 2
-    times = F.when(F.col("source_size") > 0, F.floor(room / F.col("source_size")) + 1).otherwise(0)
-    return placed.drop("place", "part", "inside").withColumn(
-        "times", F.greatest(F.lit(0), F.least(F.lit(repeats), times)).cast("int"))
+    rounds = F.array(*map(F.lit, range(repeats))).cast("array<int>")
+    ahead = lambda turn: turn * F.col("source_size") + F.col("before")
+    inside = F.filter(rounds, lambda turn: (F.col("source_size") > 0) & (ahead(turn) + F.col("size") / 2 <= F.col("target")))
+    finishes = F.transform(inside, lambda turn: (ahead(turn) + F.col("size")) / F.col("weight"))
+    return placed.drop("place", "part", "inside").withColumn("finishes", finishes).withColumn("times", F.size("finishes"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.0, repeats: int = 3,
@@ -96,10 +97,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.
     """
     sized = common.store(sizes_in_words(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
     chosen = taken(sized, weights, share, repeats, seed).where("times > 0 and size > 0")
-    turn = F.explode(F.sequence(F.lit(0), F.col("times") - 1))
-    chosen = chosen.withColumn("turn", turn).select(F.struct(
-        ((F.col("turn") * F.col("source_size") + F.col("before") + F.col("size")) / F.col("weight")).alias("at"),
-        "doc_id").alias("finish"))
+    chosen = chosen.select("doc_id", F.explode("finishes").alias("at")).select(
+        F.struct("at", "doc_id").alias("finish"))
     mixed = docs.select("doc_id", F.struct("*").alias("row")).join(
         chosen.select(F.col("finish.doc_id").alias("doc_id"), "finish"), "doc_id")
     return mixed.sort("finish").select("row.*")

@@ -62,6 +62,20 @@ def test_mix_takes_turns_and_keeps_columns(spark):
     assert mixed == mixing.mix(docs.repartition(7), weights=(1, 3)).collect()
 
 
+def test_finish_times_give_the_order_of_the_mix(spark):
+    rows = [(i, s, "word " * (i % 7 + 1)) for i, s in enumerate(["a"] * 90 + ["b"] * 40 + ["c"] * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = mixing.taken(mixing.sizes_in_words(docs)).collect()
+    for r in taken:
+        rounds = [k for k in range(3) if k * r.source_size + r.before + r.size / 2 <= r.target]
+        assert r.finishes == pytest.approx([(k * r.source_size + r.before + r.size) / r.weight for k in rounds])
+        # The end of the mix lies at most half a document before the last finish.
+        assert all(at <= r.finish + r.size / 2 / r.weight + 1e-9 for at in r.finishes)
+    assert {r.times for r in taken} >= {0, 1, 3}
+    order = sorted((at, r.doc_id) for r in taken for at in r.finishes)
+    assert [r.doc_id for r in mixing.mix(docs).collect()] == [i for _, i in order]
+
+
 def test_without_rows_or_words(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixing.taken(mixing.sizes_in_words(empty)).count() == 0 and mixing.mix(empty).count() == 0
