@@ -145,14 +145,19 @@ def add_delay(df: DataFrame) -> DataFrame:
     return df.withColumn("delay_s", delay_seconds(F.col("first_expected"), F.col("last_expected")))
 
 
+def prediction_rows(bronze: DataFrame) -> DataFrame:
+    """The bronze rows that the arrival job works on, with the 8 of 22 columns that it reads."""
+    kept, _ = split_unattributable(bronze)
+    return add_expected_ts(kept.select(*PREDICTION_COLUMNS))
+
+
 def kept_predictions(bronze: DataFrame) -> DataFrame:
     """Bronze rows reduced to the predictions the arrival job works on.
 
-    Only the columns the job reads are kept before the dedupe, so the scan
-    reads 8 of the 22 bronze columns and the shuffle carries only those.
+    Only the columns the job reads are kept before the dedupe, so the shuffle
+    carries no others.
     """
-    kept, _ = split_unattributable(bronze)
-    return dedupe_predictions(add_expected_ts(kept.select(*PREDICTION_COLUMNS)))
+    return dedupe_predictions(prediction_rows(bronze))
 
 
 def arrivals_from_predictions(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP_SECONDS,

@@ -32,7 +32,10 @@ def _envelope(event_type: str, event_ts: Column, ingested_at: Column) -> list[Co
 
 def _reject(df: DataFrame, reason: Column | str, record: Column) -> DataFrame:
     r = F.lit(reason) if isinstance(reason, str) else reason
-    return df.select("response_id", "feed", r.alias("reason"), F.to_json(record).alias("record"))
+    text = F.to_json(record)
+    if "text" in df.columns:
+        text = F.coalesce(text, F.col("text"))  # an element that can't be read is kept as it was sent
+    return df.select("response_id", "feed", r.alias("reason"), text.alias("record"))
 
 
 def enforce_contract(records: DataFrame, required, record: str = "record") -> tuple[DataFrame, DataFrame]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway.operators import arrivals as arr
 from headway.operators import reliability as rel
-from headway.session import prepare, run_dir
+from headway.operators.refresh import STORED_ARRIVALS, refresh_arrivals
+from headway.session import prepare, run_dir, tables_dir
 from headway.sources.sinks import overwrite_table
+from headway.sources.store import Store, replace_table
 from headway.sources.tables import read_named
 
 
@@ -23,15 +25,30 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze to one row per train arrival at a station, written as the silver table."""
+    """Bronze to one row per train arrival at a station, replacing the stored silver table."""
     silver = arr.silver_arrivals(bronze(spark, data_dir))
-    return overwrite_table(silver, run_dir(spark, "silver_arrivals"))
+    return replace_table(spark, tables_dir(spark, data_dir), "silver_arrivals", silver)
+
+
+def silver_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored arrivals brought up to date by one run for each ingest day, with the day each last changed.
+
+    The tables are those that the last call left, in whatever process it ran;
+    days that were taken before change nothing. Rows without a date come
+    with the first day.
+    """
+    rows, root = bronze(spark, data_dir), tables_dir(spark, data_dir)
+    days = [row.date for row in rows.select("date").distinct().orderBy(F.col("date").asc_nulls_last()).collect()]
+    for i, day in enumerate(day for day in days if day is not None or len(days) == 1):
+        taken = F.col("date") == F.lit(day)
+        refresh_arrivals(root, rows.where(taken | F.col("date").isNull() if i == 0 else taken), day)
+    return Store(spark, root).read("arrivals", STORED_ARRIVALS).drop("day")
 
 
 def window_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver arrivals to 5-minute reliability windows, overwritten and counted back."""
+    """Silver arrivals to 5-minute reliability windows, replacing the stored table, with its rows counted back."""
     silver = silver_arrivals_batch(spark, data_dir)
-    return overwrite_table(rel.window_reliability(silver), run_dir(spark, "window_reliability"))
+    return replace_table(spark, tables_dir(spark, data_dir), "window_reliability", rel.window_reliability(silver))
 
 
 def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:

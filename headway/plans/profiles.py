@@ -143,7 +143,7 @@ def disruption_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.disruption_lead_time(disruptions, windows)
 
 
-def enrich_and_rank(spark: SparkSession, data_dir: str, threshold: float = 1_000_000.0) -> DataFrame:
+def enrich_and_rank(spark: SparkSession, data_dir: str, threshold: float = 250_000.0) -> DataFrame:
     """Orders above ``threshold`` with their customer's segment, numbered by amount."""
     prepare(spark)
     orders = read_named(spark, data_dir, "orders")

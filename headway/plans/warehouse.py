@@ -15,7 +15,7 @@ from headway.operators import audit, quality
 from headway.operators import staging as stg
 from headway.operators.arrivals import silver_arrivals
 from headway.operators.ingest import parse_messages, split_quarantine
-from headway.session import prepare, run_dir
+from headway.session import prepare, run_dir, tables_dir
 from headway.sources.messages import read_message_batch
 from headway.sources.sinks import materialize, overwrite_table
 from headway.sources.tables import read_named, spread_for_parsing, table_path
@@ -62,7 +62,7 @@ def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct predictions from staging, materialised as a table replaced on each run."""
     preds = stg.earliest_predictions(_staged(spark, data_dir))
-    return materialize(preds, "distinct_predictions", "table", run_dir(spark, "predictions_table"))
+    return materialize(preds, "distinct_predictions", "table", tables_dir(spark, data_dir))
 
 
 def stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -52,3 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder path, unique to this run, for one job's outputs."""
     return f"{shared_dir(spark)}/headway/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def tables_dir(spark: SparkSession, data_dir: str) -> str:
+    """The fixed place of the tables that jobs over ``data_dir`` keep, the same in every process."""
+    source = data_dir.rstrip("/")
+    return f"{shared_dir(spark)}/headway/tables/{source.rsplit('/', 1)[-1]}-{hashlib.md5(source.encode()).hexdigest()[:12]}"

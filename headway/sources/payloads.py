@@ -9,18 +9,19 @@ def read_payloads(responses: DataFrame, feed: str | None = None) -> DataFrame:
     """One row per array element of each saved response body.
 
     Columns: ``response_id``, ``feed``, ``request_line_id`` (the polled line
-    of the request), ``fetched_at`` and ``record``, the element as a VARIANT.
-    The body is parsed once; a VARIANT keeps every key, so later steps can
-    tell an absent key from an explicit null. An empty or unreadable body
-    gives no rows.
+    of the request), ``fetched_at``, ``text``, the element as it was sent, and
+    ``record``, the same as a VARIANT. A VARIANT keeps every key, so later steps
+    can tell an absent key from an explicit null. The body is split before its
+    elements are read: one that can't be, because it has a key twice, has a null
+    ``record`` and leaves the others alone. An empty or unreadable body gives no
+    rows.
     """
     if feed is not None:
         responses = responses.filter(F.col("feed") == feed)
-    parsed = F.from_json(F.col("body"), "array<variant>")
-    return responses.select(
+    elements = responses.select(
         "response_id", "feed", F.col("line_id").alias("request_line_id"), "fetched_at",
-        F.posexplode(parsed).alias("position", "record"),
-    )
+        F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("position", "text"))
+    return elements.withColumn("text", F.coalesce("text", F.lit("null"))).withColumn("record", F.try_parse_json("text"))
 
 
 def has_key(record: Column | str, key: str) -> Column:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.sources.store import replace_table
+
 # Tables this process has written; only these may be replaced.
 _WRITTEN_HERE: set[str] = set()
 
@@ -44,8 +46,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return written.select(*df.columns)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
-    """Publish ``df`` as a temporary view, or write it as a table and view that.
+def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
+    """Publish ``df`` as a temporary view, or replace the table ``name`` below ``root`` and view that.
 
     Cheap projections stay views and are recomputed by each reader; an
     expensive step such as a dedupe is written once (``kind='table'``) so
@@ -55,10 +57,9 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     if kind == "view":
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    if kind != "table" or path is None:
-        raise ValueError("kind must be 'view', or 'table' with a path")
-    written = overwrite_table(df, path)
-    written.createOrReplaceTempView(name)
+    if kind != "table" or root is None:
+        raise ValueError("kind must be 'view', or 'table' with a root")
+    replace_table(spark, root, name, df).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -55,6 +55,18 @@ def test_required_keys_present_even_null_pass_and_absent_reject(spark):
     assert reasons == ["missing_key", "missing_key", "unknown_line", "unknown_line"]
 
 
+def test_one_unreadable_element_leaves_the_others_alone(spark):
+    # Deliberately broken elements, made up for the test: one has a key twice, others are no objects.
+    body = '[{"category": "a", "category": "b"}, {"category": "c\\u00e9 \\"d\\"", "affectedStops": [1.50, {"x": []}]}, null, 7]'
+    rows = spark.createDataFrame([(1, "disruptions", "/d", "amber", FETCHED, body), (2, "disruptions", "/d", "amber", FETCHED, "[{"),
+                                  (3, "disruptions", "/d", "amber", FETCHED, "[]")], RESPONSES)
+    ok, bad = ops.normalize_disruptions(read_payloads(rows))
+    assert [(r.response_id, r.category) for r in ok.collect()] == [(1, 'cé "d"')]
+    rejects = bad.collect()
+    assert {(r.response_id, r.reason) for r in rejects} == {(1, "missing_key")} and len(rejects) == 3
+    assert sum("category" in r.record and '"b"' in r.record for r in rejects) == 1
+
+
 def test_line_status_entries_periods_and_rejects(spark):
     body = [
         {"id": "amber", "lineStatuses": [
