@@ -16,7 +16,7 @@ import sys
 
 import headway.plans
 
-_MODULES = ("arrivals", "ingest", "payloads", "profiles", "streams", "warehouse")
+_MODULES = ("arrivals", "ingest", "payloads", "profiles", "reports", "streams", "warehouse")
 
 
 def jobs() -> dict:

@@ -27,6 +27,8 @@ COMPLETED_THRESHOLD_S = 60
 WINDOW_SECONDS = 300
 # Watermark delay of the streaming arrival job.
 WATERMARK_DELAY = "2 minutes"
+# The streamed job has finished a window's arrivals this long after it: the session gap plus the watermark delay.
+SETTLE_SECONDS = SESSION_GAP_SECONDS + 120
 # Drift above this is an outlier in the delay summaries.
 OUTLIER_DELAY_S = 3600
 

@@ -145,19 +145,19 @@ def add_delay(df: DataFrame) -> DataFrame:
     return df.withColumn("delay_s", delay_seconds(F.col("first_expected"), F.col("last_expected")))
 
 
-def prediction_rows(bronze: DataFrame) -> DataFrame:
-    """The bronze rows that the arrival job works on, with the 8 of 22 columns that it reads."""
+def prediction_rows(bronze: DataFrame, *more: str) -> DataFrame:
+    """The bronze rows that the arrival job works on, with the 8 of 22 columns that it reads and ``more``."""
     kept, _ = split_unattributable(bronze)
-    return add_expected_ts(kept.select(*PREDICTION_COLUMNS))
+    return add_expected_ts(kept.select(*PREDICTION_COLUMNS, *more))
 
 
-def kept_predictions(bronze: DataFrame) -> DataFrame:
+def kept_predictions(bronze: DataFrame, *more: str) -> DataFrame:
     """Bronze rows reduced to the predictions the arrival job works on.
 
     Only the columns the job reads are kept before the dedupe, so the shuffle
     carries no others.
     """
-    return dedupe_predictions(prediction_rows(bronze))
+    return dedupe_predictions(prediction_rows(bronze, *more))
 
 
 def arrivals_from_predictions(predictions: DataFrame, gap_seconds: int = config.SESSION_GAP_SECONDS,
@@ -169,3 +169,25 @@ def silver_arrivals(bronze: DataFrame, gap_seconds: int = config.SESSION_GAP_SEC
                     threshold_s: int = config.COMPLETED_THRESHOLD_S) -> DataFrame:
     """Bronze arrival rows to one row per train arrival at a station."""
     return arrivals_from_predictions(kept_predictions(bronze), gap_seconds, threshold_s)
+
+
+def match_arrivals(rows: DataFrame, arrivals: DataFrame, how: str = "inner", *columns: str) -> DataFrame:
+    """Join rows with the arrival whose time from first to last prediction holds their ``event_ts``.
+
+    Both are matched on train, station and day, nulls equal, before their
+    times are compared, so a train's history is spread over its days. An inner
+    join adds ``columns`` of the arrival and ``is_latest``, whether the row is
+    as late as its last prediction.
+    """
+    spans = arrivals.select(
+        *[F.col(c).alias(f"_{c}") for c in ENTRY_KEY], F.col("session_start").alias("_from"),
+        F.col("last_event_seen").alias("_to"), *columns,
+        F.explode(F.sequence(F.to_date("session_start"), F.to_date("last_event_seen"))).alias("_day"))
+    holds = (F.to_date("event_ts") == F.col("_day")) & F.col("event_ts").between(F.col("_from"), F.col("_to"))
+    for c in ENTRY_KEY:
+        holds = holds & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    joined = rows.join(spans, holds, how)
+    if how != "inner":
+        return joined
+    return joined.withColumn("is_latest", F.col("event_ts") == F.col("_to")).drop(
+        "_from", "_to", "_day", *[f"_{c}" for c in ENTRY_KEY])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType, BooleanType, DateType
 
 from headway import config, schemas
-from headway.operators.arrivals import ENTRY_KEY, PREDICTION_KEY, arrivals_from_predictions, prediction_rows
+from headway.operators.arrivals import ENTRY_KEY, PREDICTION_KEY, arrivals_from_predictions, match_arrivals, prediction_rows
 from headway.operators.dedupe import keep_first
 from headway.operators.reliability import window_reliability
 from headway.sources.store import Store
@@ -61,14 +61,6 @@ def touched_arrivals(arrivals: DataFrame, changes: DataFrame, gap_seconds: int)
     return near.drop("_reached").dropDuplicates(key)
 
 
-def predictions_within(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The predictions that the given arrivals were built from."""
-    spans = arrivals.select(*_underscored(arrivals, ENTRY_KEY), "session_start", "last_event_seen",
-                            _days(F.col("session_start"), F.col("last_event_seen")).alias("_on"))
-    return predictions.join(spans, _same(predictions, spans, ENTRY_KEY) & (predictions["day"] == F.col("_on"))
-                            & F.col("event_ts").between(F.col("session_start"), F.col("last_event_seen")), "left_semi")
-
-
 def refresh_arrivals(root: str, bronze: DataFrame, run_day: dt.date | None,
                      gap_seconds: int = config.SESSION_GAP_SECONDS) -> None:
     """Take new bronze rows into the predictions, arrivals and reliability windows stored below ``root``.
@@ -101,7 +93,7 @@ def refresh_arrivals(root: str, bronze: DataFrame, run_day: dt.date | None,
     if start is not None:
         other = store.read("predictions", PREDICTIONS, since=start, but=days).where(F.col("day") <= F.lit(end))
         earlier = earlier.unionByName(other)
-    rebuilt = arrivals_from_predictions(changes.unionByName(predictions_within(earlier, touched)), gap_seconds)
+    rebuilt = arrivals_from_predictions(changes.unionByName(match_arrivals(earlier, touched, "left_semi")), gap_seconds)
 
     was = touched.select(*_underscored(touched, schemas.ARRIVAL_COLUMNS), F.col("changed_on").alias("_changed_on"))
     rebuilt = rebuilt.select(*schemas.ARRIVAL_COLUMNS)

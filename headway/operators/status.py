@@ -79,6 +79,15 @@ def arrivals_with_line_status(arrivals: DataFrame, statuses: DataFrame) -> DataF
         "status_severity", "status_severity_description", "status_ts")
 
 
+def reliability_drops(windows: DataFrame, below_pct: float = 50.0) -> DataFrame:
+    """The 5-minute windows in which less than ``below_pct`` of a line's arrivals completed."""
+    return (windows.groupBy("line_id", "window_start")
+            .agg(F.sum("n_total").alias("n_total"), F.sum("n_completed").alias("n_completed"))
+            .filter(F.col("n_total") > 0)
+            .filter(F.lit(100.0) * F.col("n_completed") / F.col("n_total") < below_pct)
+            .select("line_id", F.col("window_start").alias("drop_start")))
+
+
 def disruption_lead_time(disruptions: DataFrame, windows: DataFrame, drop_below_pct: float = 50.0) -> DataFrame:
     """Per disruption, seconds from its announcement to the line's next reliability drop.
 
@@ -88,11 +97,7 @@ def disruption_lead_time(disruptions: DataFrame, windows: DataFrame, drop_below_
     announcement, or else the first of the next day that has any. Every
     disruption row gives one result, also rows that are equal.
     """
-    drops = (windows.groupBy("line_id", "window_start")
-             .agg(F.sum("n_total").alias("n_total"), F.sum("n_completed").alias("n_completed"))
-             .filter(F.col("n_total") > 0)
-             .filter(F.lit(100.0) * F.col("n_completed") / F.col("n_total") < drop_below_pct)
-             .select("line_id", F.col("window_start").alias("drop_start"), F.to_date("window_start").alias("_day")))
+    drops = reliability_drops(windows, drop_below_pct).withColumn("_day", F.to_date("drop_start"))
     announced = (disruptions.filter(F.col("line_id").isNotNull() & F.col("event_ts").isNotNull())
                  .select("line_id", "event_ts", F.to_date("event_ts").alias("_day")).distinct())
     # One row per line and day, so the ordering below is over days and not over windows.
