@@ -28,7 +28,9 @@ from headway.llm import common
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # How this vocabulary's byte-pair encoding splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces from which a sequence is filled.
+# Its token that ends a text. Where a text holds its name, that stands for the token.
+END = "<|endoftext|>"
+# Pieces from which a sequence is filled, at least.
 WINDOW = 256
 # Distinct words whose tokens a worker remembers.
 REMEMBERED_WORDS = 800_000
@@ -48,6 +50,7 @@ class Words:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.end = struct.pack("<I", len(ranks))
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -55,6 +58,9 @@ class Words:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
+        return self.end.join(map(self._plain, text.split(END)))
+
+    def _plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
@@ -93,26 +99,34 @@ class Packer:
 
     def __init__(self, tokens: int, pieces: int, loss: int) -> None:
         self.limits = np.array([tokens, pieces, loss], float)
-        self.need = np.zeros((WINDOW + 1, 3))
+        # Pieces of one token each may be needed to fill a sequence.
+        self.slots = np.zeros((max(WINDOW, tokens) + 1, 3))
         self.open: dict[int, tuple[int, int, int, int]] = {}
-        self.spare = list(range(WINDOW + 1))
+        self.spare = list(range(len(self.slots)))[::-1]
+        self.tokens = self.used = 0
+
+    def ready(self) -> bool:
+        """Whether the window has enough pieces to choose from, and tokens for a whole sequence."""
+        return len(self.open) >= WINDOW and self.tokens >= self.limits[0]
 
     def add(self, example: int, start: int, n: int, free: int) -> None:
         slot = self.spare.pop()
+        self.tokens += n
+        self.used = max(self.used, slot + 1)
         self._put(slot, example, start, n, free)
 
     def _put(self, slot: int, example: int, start: int, n: int, free: int) -> None:
         self.open[slot] = (example, start, n, free)
-        self.need[slot] = (n, 1, max(0, start + n - max(start, free)))
+        self.slots[slot] = (n, 1, max(0, start + n - max(start, free)))
 
     def fill(self, length: int) -> list[tuple[int, int, int]]:
         """One sequence of at most ``length`` tokens: ``(example, start, length)`` of its pieces."""
         most = np.minimum(self.limits, [length, np.inf, length])
-        left, taken = most.copy(), []
+        left, taken, need = most.copy(), [], self.slots[:self.used]
         while left[0] > 0 and left[1] > 0 and self.open:
-            fits = (self.need <= left).all(axis=1) & (self.need[:, 1] > 0)
+            fits = (need <= left).all(axis=1) & (need[:, 1] > 0)
             # The piece whose needs lie most along the room that is left.
-            score = np.where(fits, self.need @ (left / most ** 2), -1.0)
+            score = np.where(fits, need @ (left / most ** 2), -1.0)
             slot = int(np.argmax(score))
             if score[slot] < 0:
                 # None fits whole: cut the one that fills the most.
@@ -126,9 +140,10 @@ class Packer:
                 self._put(slot, example, start + n, size - n, free)
             else:
                 example, start, n, free = self.open.pop(slot)
-                self.need[slot] = 0
+                need[slot] = 0
                 self.spare.append(slot)
             taken.append((example, start, n))
+            self.tokens -= n
             left -= (n, 1, max(0, start + n - max(start, free)))
         return taken
 
@@ -177,24 +192,23 @@ def _packed(path: str, tokens: int, pieces: int, loss: int, with_ids: bool):
                 if start < n:
                     packer.add(number, start, n - start, len(free) // 4)
                 number += 1
-                while len(packer.open) > WINDOW:
+                while packer.ready():
                     place(packer.fill(tokens))
             yield frame()
         while packer.open:
-            rest = sum(n for _, _, n, _ in packer.open.values())
-            place(packer.fill(tokens if rest >= tokens else 1 << (rest.bit_length() - 1)))
+            place(packer.fill(tokens if packer.tokens >= tokens else 1 << (packer.tokens.bit_length() - 1)))
         yield frame()
     return run
 
 
-def pack(examples: DataFrame, tokenizer: str, tokens: int = 1024, pieces: int = 256,
+def pack(examples: DataFrame, tokenizer: str, tokens: int = 1024, pieces: int | None = None,
          loss_tokens: int | None = None, with_ids: bool = True) -> DataFrame:
     """Place every token of ``examples`` in one sequence of at most ``tokens`` tokens.
 
     ``examples`` has ``doc_id``, ``text`` and, if wanted, ``prompt``: text
     that comes first and bears no loss. Each example ends with token 0. A
     sequence takes at most ``pieces`` pieces and ``loss_tokens`` tokens that
-    bear loss. A null or empty text is its end token alone; other columns are
+    bear loss; neither is limited by default. A null or empty text is its end token alone; other columns are
     not read. ``tokenizer`` is the path of a tokenizer file, which every
     executor must have. Returns one row for each piece: ``doc_id, start,
     length, ids_crc32, doc_tokens, sequence_id, offset, loss_tokens, ids``,
@@ -202,7 +216,7 @@ def pack(examples: DataFrame, tokenizer: str, tokens: int = 1024, pieces: int =
     """
     prompt = F.col("prompt") if "prompt" in examples.columns else F.lit(None).cast("string")
     return examples.select("doc_id", prompt.alias("prompt"), "text").mapInPandas(
-        _packed(tokenizer, tokens, pieces, tokens if loss_tokens is None else loss_tokens, with_ids), _PIECES)
+        _packed(tokenizer, tokens, pieces or tokens, loss_tokens or tokens, with_ids), _PIECES)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
