@@ -14,7 +14,7 @@ def plan_compaction(df: DataFrame, partition_cols: Sequence[str],
     """Spread each table partition over just enough writer tasks.
 
     Each partition (for example one ingest hour) is counted, then split into
-    ``ceil(rows / rows_per_file)`` buckets by a hash of the row's position,
+    ``ceil(rows / rows_per_file)`` buckets by a hash of the row,
     and the data is shuffled on (partition, bucket). Every bucket is written
     by one task as one file, so a partition gets that many files however
     many small files it had, and a very large hour is still spread over many
@@ -31,7 +31,7 @@ def plan_compaction(df: DataFrame, partition_cols: Sequence[str],
         term = df[c].eqNullSafe(sizes[c])
         cond = term if cond is None else cond & term
     joined = df.join(sizes, cond, "inner").select(df["*"], sizes["_files"])
-    bucket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_files"))
+    bucket = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
     return (joined.withColumn("_bucket", bucket)
                   .repartition(*[F.col(c) for c in cols], F.col("_bucket"))
                   .drop("_bucket", "_files"))
