@@ -4,8 +4,10 @@ Each tree of the forest sorts all documents by its own sequence of MinHash
 values. Documents that share a long prefix stand side by side, however dense
 their region is, so neighbours are the candidates and no depth has to be set.
 Where groups of similar documents lie mingled, a second pass also looks past
-the members of a document's own group. A neighbour becomes a link only after
-both whole shingle sets are compared.
+the members of a document's own group. Each row carries four bits of every
+MinHash value and the size of the set, which tell neighbours that are too
+unlike right where they stand. A neighbour becomes a link only after both
+whole shingle sets are compared.
 
 Documents with equal sets are one item from the start. Of the candidates
 within a group of near duplicates only as many are compared as it takes to
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm import common, words
+from headway.sources.tables import broadcast_if_small
 
 TREES, DEPTH = 16, 8
 # Values of a prefix that two documents must share at least to be candidates.
@@ -61,21 +64,33 @@ def _signatures(size: int):
 
 
 def _labels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each document and tree, with the tree's part of the signature and one bit of each of its values."""
+    """One row for each document and tree, with the tree's part of the signature and four bits of each of its values."""
     size = 4 * DEPTH
     for frame in frames:
         values = np.frombuffer(b"".join(frame["signature"]), ">u4").reshape(-1, TREES * DEPTH)
-        bits = [row.tobytes() for row in np.packbits(words.mixed(values.astype(np.uint64)) & np.uint64(1) > 0, axis=1)]
+        nibbles = (words.mixed(values.astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
+        bits = [row.tobytes() for row in nibbles[:, ::2] << 4 | nibbles[:, 1::2]]
         for tree in range(TREES):
             yield pd.DataFrame({"tree": tree, "label": [s[tree * size:(tree + 1) * size] for s in frame["signature"]],
-                                "doc_id": frame["doc_id"], "part": frame["part"], "bits": bits})
+                                "doc_id": frame["doc_id"], "part": frame["part"], "n": frame["n_shingles"], "bits": bits})
 
 
-def _neighbours(reach: int, unlike: float):
-    """Pairs of rows at most ``reach`` apart, of different parts and with at most ``unlike`` differing bits.
+def _alike(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Estimated overlap of sets from their bits. Of unequal values, one in 16 has equal ones."""
+    differ = one ^ two
+    equal = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
+    return (equal / (TREES * DEPTH) - 1 / 16) * (16 / 15)
+
+
+def _neighbours(reach: int, percent: int):
+    """Pairs of rows at most ``reach`` apart, of different parts, that may overlap by ``percent``.
 
     Outermost rows are passed on with their task.
     """
+    share = percent / 100
+    # Four standard deviations of the estimate are allowed for.
+    least = share - 4 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, last, begun = TaskContext.get().partitionId(), None, False
         for frame in frames:
@@ -84,61 +99,56 @@ def _neighbours(reach: int, unlike: float):
             old = 0 if last is None else len(last)
             rows = frame if last is None else pd.concat([last, frame])
             values = np.frombuffer(b"".join(rows["label"]), ">u4").reshape(-1, DEPTH)[:, :SHARED]
-            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-            tree, ids, part = (rows[c].to_numpy() for c in ("tree", "doc_id", "part"))
+            bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
+            tree, ids, part, n = (rows[c].to_numpy() for c in ("tree", "doc_id", "part", "n"))
             # Rows of one run share a tree and the start of their labels.
             new = (values[1:] != values[:-1]).any(axis=1) | (tree[1:] != tree[:-1])
             run_of = np.concatenate([[0], np.cumsum(new)])
             if not begun:
-                yield pd.DataFrame({"a": ids[:1], "b": None, "place": 2 * task, "tree": tree[:1],
+                yield pd.DataFrame({"a": ids[:1], "b": None, "p": part[:1], "q": None, "likely": None, "place": 2 * task, "tree": tree[:1],
                                     "label": rows["label"].iloc[:1].str.slice(0, 4 * SHARED)})
                 begun = True
-            one, two = [], []
+            found = []
             for k in range(1, min(reach, len(rows) - 1) + 1):
                 pair = (run_of[k:] == run_of[:-k]) & (part[k:] != part[:-k])
+                # Sets of such different size can't overlap enough.
+                pair &= 100 * np.minimum(n[k:], n[:-k]) >= percent * np.maximum(n[k:], n[:-k])
                 pair[:max(0, old - k)] = False
                 pair = np.flatnonzero(pair)
-                pair = pair[np.bitwise_count(bits[pair] ^ bits[pair + k]).sum(axis=1) <= unlike]
-                one.append(ids[pair])
-                two.append(ids[pair + k])
-            if one:
-                yield pd.DataFrame({"a": np.concatenate(one), "b": np.concatenate(two), "place": None, "tree": None,
-                                    "label": None})
+                alike = _alike(bits[pair], bits[pair + k])
+                pair, alike = pair[alike >= least], alike[alike >= least]
+                found.append(pd.DataFrame({"a": ids[pair], "b": ids[pair + k], "p": part[pair], "q": part[pair + k],
+                                           "likely": alike}))
+            if found:
+                yield pd.concat(found).assign(place=None, tree=None, label=None)
             last = rows.iloc[-reach:]
         if begun:
             end = last.iloc[-1:]
-            yield pd.DataFrame({"a": end["doc_id"], "b": None, "place": 2 * task + 1, "tree": end["tree"],
-                                "label": end["label"].str.slice(0, 4 * SHARED)})
+            yield pd.DataFrame({"a": end["doc_id"], "b": None, "p": end["part"], "q": None, "likely": None,
+                                "place": 2 * task + 1, "tree": end["tree"], "label": end["label"].str.slice(0, 4 * SHARED)})
     return run
 
 
-def candidates(signatures: DataFrame, share: float, reach: int = 1) -> DataFrame:
-    """Distinct ``(a, b)`` with ``a < b`` that are neighbours in a tree and of different ``part``.
+def candidates(signatures: DataFrame, percent: int, reach: int = 1) -> DataFrame:
+    """``(a, b, p, q, likely)`` with ``a < b``, once for each pair of neighbours of different ``part``.
 
-    One bit of each MinHash value goes along, so that neighbours far less
-    alike than ``share`` are left out before their signatures are fetched.
+    ``p < q`` are their parts. ``likely`` is the estimated overlap of the two sets. It is 0 for the few
+    pairs at the borders between tasks, whose sets are compared without it.
     """
-    # Bits differ in half of the values that do; five standard deviations are allowed for.
-    differ = (1 - share) / 2
-    unlike = TREES * DEPTH * differ + 5 * (TREES * DEPTH * differ * (1 - differ)) ** 0.5
-    labels = signatures.mapInPandas(_labels, "tree int, label binary, doc_id long, part long, bits binary")
+    labels = signatures.mapInPandas(_labels, "tree int, label binary, doc_id long, part long, n int, bits binary")
     rows = common.store(labels.repartitionByRange("tree", "label", "doc_id").sortWithinPartitions("tree", "label", "doc_id")
-                        .mapInPandas(_neighbours(reach, unlike), "a long, b long, place long, tree int, label binary"), "neighbours")
+                        .mapInPandas(_neighbours(reach, percent), "a long, b long, p long, q long, likely double, place long, tree int, label binary"),
+                        "neighbours")
     # Two rows for each task: its last document and the first of the next task are neighbours too.
     order = Window.orderBy("place")
     across = rows.where("place is not null").select(
         "a", "place", (F.lead("tree").over(order) == F.col("tree")).alias("same_tree"),
-        (F.lead("label").over(order) == F.col("label")).alias("same"), F.lead("a").over(order).alias("b"))
-    across = across.where("place % 2 = 1 and same_tree and same").select("a", "b")
-    pairs = rows.where("place is null").select("a", "b").union(across).where("a <> b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u4").reshape(-1, TREES * DEPTH) for k in (2, 3))
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array((one == two).mean(axis=1))],
-                              names=["a", "b", "likely"])
+        (F.lead("label").over(order) == F.col("label")).alias("same"), F.lead("a").over(order).alias("b"), "p", F.lead("p").over(order).alias("q"))
+    pair = ["a", "b", "p", "q", "likely"]
+    across = across.where("place % 2 = 1 and same_tree and same").withColumn("likely", F.lit(0.0)).select(pair)
+    pairs = rows.where("place is null").select(pair).union(across).where("p <> q")
+    ends = [f(x, y).alias(z) for x, y in ("ab", "pq") for f, z in ((F.least, x), (F.greatest, y))]
+    return common.store(pairs.groupBy(*ends).agg(F.max("likely").alias("likely")), "candidates")
 
 
 def _compared(size: int, percent: int):
@@ -171,44 +181,37 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     same = found.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"))
     items = found.join(same.select(F.col("first_id").alias("doc_id")), "doc_id")
 
-    a, b = (found.select(F.col("doc_id").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
-    share = percent / 100
-    error = (share * (1 - share) / (TREES * DEPTH)) ** 0.5
-
-    def likely(some: DataFrame) -> DataFrame:
-        """Pairs whose signatures agree almost as much as those of a link, or more."""
-        return common.store(some.join(a, "a").join(b, "b").select("a", "b", "a_signature", "b_signature").mapInArrow(
-            _agreement, "a long, b long, likely double").where(F.col("likely") >= share - 4 * error), "likely")
-
-    near = likely(candidates(items.select("doc_id", "signature", F.col("doc_id").alias("part")), share))
-    parts = common.connected(near.where(F.col("likely") >= share + 2 * error)).withColumnRenamed("id", "doc_id")
-    far = candidates(items.join(parts, "doc_id", "left").select(
-        "doc_id", "signature", F.coalesce("component", "doc_id").alias("part")), share, REACH)
-    pairs = near.union(likely(far.join(near, ["a", "b"], "left_anti")))
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = common.store(docs.select("doc_id", "text").join(wanted, "doc_id"), "likely-texts")
-
     def confirmed(some: DataFrame) -> DataFrame:
+        """The pairs whose whole sets overlap enough."""
+        wanted = some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct()
+        texts = common.store(docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id"), "compared-texts")
         one, two = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return common.store(some.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text")
                             .mapInArrow(_compared(shingle, percent), "a long, b long"), "links")
 
-    def between(groups: DataFrame) -> DataFrame:
-        """Candidates whose documents are not connected yet, with their groups."""
-        ga, gb = (groups.select(F.col("id").alias(x), F.col("component").alias(f"{x}_group")) for x in "ab")
-        ends = pairs.join(ga, "a", "left").join(gb, "b", "left").withColumns(
-            {f"{x}_group": F.coalesce(f"{x}_group", x) for x in "ab"})
-        return ends.where("a_group <> b_group")
-
-    both = pairs.select(F.col("a").alias("u"), "a", "b", "likely").union(pairs.select(F.col("b"), "a", "b", "likely"))
-    best = both.groupBy("u").agg(F.max(F.struct("likely", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    links = confirmed(best)
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs of parts ``(p, q)`` that are not connected yet, with the groups that they belong to now."""
+        gp, gq = (groups.select(F.col("id").alias(x), F.col("component").alias(f"{x}_group")) for x in "pq")
+        ends = pairs.select("p", "q").distinct().join(gp, "p", "left").join(gq, "q", "left")
+        return ends.select("p", "q", *[F.coalesce(f"{x}_group", x).alias(f"{x}_group") for x in "pq"]).where("p_group <> q_group")
+
+    best = F.max(F.struct("likely", "a", "b")).alias("best")
+    near = candidates(items.select("doc_id", "signature", "n_shingles", F.col("doc_id").alias("part")), percent)
+    both = near.select(F.col("a").alias("u"), "a", "b", "likely").union(near.select(F.col("b"), "a", "b", "likely"))
+    compared = common.store(both.groupBy("u").agg(best).select("best.a", "best.b").distinct(), "compared")
+    links = confirmed(compared)
     groups = common.connected(links)
-    best = between(groups).groupBy(F.least("a_group", "b_group"), F.greatest("a_group", "b_group")).agg(
-        F.max(F.struct("likely", "a", "b")).alias("best")).select("best.a", "best.b")
-    links = links.union(confirmed(best))
+
+    far = candidates(items.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", "signature", "n_shingles", F.coalesce("component", "doc_id").alias("part")), percent, REACH)
+    left = near.join(compared, ["a", "b"], "left_anti").join(apart(near, groups), ["p", "q"]).select(
+        "a", "b", F.least("p_group", "q_group").alias("p"), F.greatest("p_group", "q_group").alias("q"), "likely")
+    pairs = common.store(far.join(compared, ["a", "b"], "left_anti").select(left.columns).union(left), "open-pairs")
+    compared = common.store(pairs.groupBy("p", "q").agg(best).select("best.a", "best.b").distinct(), "compared")
+    links = links.union(confirmed(compared))
     groups = common.connected(links)
-    links = links.union(confirmed(between(groups).select("a", "b")))
+    rest = pairs.join(compared, ["a", "b"], "left_anti").join(apart(pairs, groups), ["p", "q"], "left_semi")
+    links = links.union(confirmed(common.store(rest.select("a", "b").distinct(), "compared")))
     groups = common.connected(links)
 
     roots = same.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
