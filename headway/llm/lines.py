@@ -5,8 +5,9 @@ document that has it, so a document gets a partner for every passage it
 repeats, and a run that very many documents share still makes one pair for
 each of them. A document and its partner are
 aligned with a patience diff, which anchors on lines that are rare enough to
-occur once in both. Common blocks go from the later document. The earliest
-document with a passage keeps it.
+occur once in both, and on the longest runs of lines where there are none.
+Common blocks go from the later document. The earliest document with a passage
+keeps it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -22,14 +22,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import common
+from headway.sources.tables import broadcast_if_small
 
 # Characters that a common block must have.
 BLOCK_CHARS = 100
+# Numbers of removed lines that are sent to every task at most; beyond that the texts are shuffled.
+SENT_LINES = 4_000_000
 # An odd number and its inverse modulo 2 ** 64, whose powers tell the places in a run apart.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def long_run(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int] | None:
+    """A long run of lines in both: where it starts in ``a`` and in ``b``, and its length.
+
+    Runs are doubled in length as long as the sides share any, so lines that
+    repeat without end take no longer than others. Of the longest ones found,
+    the first in ``a`` is taken and extended as far as both sides agree.
+    """
+    one, two, size, found = a, b, 1, None
+    while len(one) and len(two):
+        shared = np.flatnonzero(np.isin(one, two))
+        if not len(shared):
+            break
+        i = int(shared[0])
+        found = i, int(np.flatnonzero(two == one[i])[0]), size
+        one, two = (h[:-size] * np.uint64(_BASE) + (h[size:] ^ (h[size:] >> np.uint64(31))) for h in (one, two))
+        size *= 2
+    if found is None:
+        return None
+    i, j, size = found
+    n = min(i, j)
+    before = np.flatnonzero(a[i - n:i][::-1] != b[j - n:j][::-1])
+    back = int(before[0]) if len(before) else n
+    n = min(len(a) - i, len(b) - j)
+    after = np.flatnonzero(a[i:i + n] != b[j:j + n])
+    return i - back, j - back, back + (int(after[0]) if len(after) else n)
+
+
 def patience(a: list, b: list) -> list[tuple[int, int]]:
     """Pairs of equal lines, rising in both: lines that occur once in each side are matched first."""
     out, todo = [], [(0, len(a), 0, len(b))]
@@ -47,9 +77,11 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
         place = {line: k for k, line in enumerate(b[j:n], j) if once_b[line] == 1}
         both = [(k, place[line]) for k, line in enumerate(a[i:m], i) if once_a[line] == 1 and line in place]
         if not both:
-            if not once_a.keys().isdisjoint(once_b):
-                match = SequenceMatcher(None, a[i:m], b[j:n], autojunk=False)
-                out += [(i + x + k, j + y + k) for x, y, size in match.get_matching_blocks() for k in range(size)]
+            found = long_run(*(np.array(side, np.int64).view(np.uint64) for side in (a[i:m], b[j:n])))
+            if found and found[2]:
+                x, y, size = i + found[0], j + found[1], found[2]
+                out += zip(range(x, x + size), range(y, y + size))
+                todo += [(i, x, j, y), (x + size, m, y + size, n)]
             continue
         # The longest rising run of anchors, by piles of cards.
         tops: list[int] = []
@@ -135,12 +167,17 @@ def remove_repeated_lines(docs: DataFrame, least: int = BLOCK_CHARS) -> DataFram
     each = common.store(rows.mapInPandas(_runs(least), "doc_id long, run long"), "runs")
     first = common.store(each.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                          .where("owner < last").select("run", "owner"), "first-runs")
-    pairs = each.join(first, "run").where("owner < doc_id").select("doc_id", "owner").distinct()
+    pairs = common.store(each.join(first, "run").where("owner < doc_id").select("doc_id", "owner").distinct(), "partners")
+    # Most documents have no partner: only the lines of the others are moved.
+    paired = pairs.select("doc_id").union(pairs.select("owner")).distinct()
+    rows = common.store(rows.join(broadcast_if_small(paired), "doc_id"), "paired-lines")
     partner = rows.select(F.col("doc_id").alias("owner"), F.col("lines").alias("other"))
     blocks = pairs.join(rows, "doc_id").join(partner, "owner").select("doc_id", "lines", "sizes", "other").mapInPandas(
         _aligned(least), "doc_id long, gone array<int>")
     gone = common.store(blocks.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")),
                         "repeated-lines")
+    if (gone.agg(F.sum(F.size("gone") + 4)).first()[0] or 0) <= SENT_LINES:
+        gone = F.broadcast(gone)
     kept = F.filter(split, lambda x, i: ~F.array_contains("gone", i))
     return docs.join(gone, "doc_id", "left").select(
         "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
+
+import numpy as np
 
 from headway.llm import lines
 
@@ -19,6 +22,29 @@ def test_alignment_is_a_common_subsequence():
             assert lines.patience(a, a) == [(i, i) for i in range(len(a))]
 
 
+def test_lines_that_repeat_without_end_align_in_seconds():
+    begun = time.time()
+    ha, ho = 7, 9
+    pairs = lines.patience([1] + [ha] * 100_000 + [2], [ha] * 60_000 + [3, ha])
+    assert len(pairs) >= 60_000 and all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+    pairs = lines.patience([ha, ho, ho] * 30_000 + [ha], [ho, ha] + [ho, ho, ha] * 20_000 + [ho])
+    assert len(pairs) >= 60_000
+    assert time.time() - begun < 20
+
+
+def test_long_run_is_common_and_cannot_be_extended():
+    rng = random.Random(1)
+    for _ in range(300):
+        a, b = (np.array([rng.randrange(3) for _ in range(rng.randint(0, 40))], np.uint64) for _ in range(2))
+        found = lines.long_run(a, b)
+        assert (found is None) == (not set(a.tolist()) & set(b.tolist()))
+        if found:
+            i, j, n = found
+            assert n and a[i:i + n].tolist() == b[j:j + n].tolist()
+            assert i == 0 or j == 0 or a[i - 1] != b[j - 1]
+            assert i + n == len(a) or j + n == len(b) or a[i + n] != b[j + n]
+
+
 def test_later_documents_lose_shared_blocks(spark):
     unique = iter(range(10**6))
     own = lambda n: [f"line number {next(unique)} with some words of its own" for _ in range(n)]
