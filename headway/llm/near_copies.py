@@ -206,11 +206,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
         "doc_id", "signature", "n_shingles", F.coalesce("component", "doc_id").alias("part")), percent, REACH)
     left = near.join(compared, ["a", "b"], "left_anti").join(apart(near, groups), ["p", "q"]).select(
         "a", "b", F.least("p_group", "q_group").alias("p"), F.greatest("p_group", "q_group").alias("q"), "likely")
-    pairs = common.store(far.join(compared, ["a", "b"], "left_anti").select(left.columns).union(left), "open-pairs")
+    pairs = common.store(far.select(left.columns).union(left), "open-pairs")
     compared = common.store(pairs.groupBy("p", "q").agg(best).select("best.a", "best.b").distinct(), "compared")
     links = links.union(confirmed(compared))
     groups = common.connected(links)
-    rest = pairs.join(compared, ["a", "b"], "left_anti").join(apart(pairs, groups), ["p", "q"], "left_semi")
+    rest = pairs.join(apart(pairs, groups), ["p", "q"], "left_semi").join(compared, ["a", "b"], "left_anti")
     links = links.union(confirmed(common.store(rest.select("a", "b").distinct(), "compared")))
     groups = common.connected(links)
 
