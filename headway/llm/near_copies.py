@@ -3,17 +3,20 @@
 Each tree of the forest sorts all documents by its own sequence of MinHash
 values. Documents that share a long prefix stand side by side, however dense
 their region is, so neighbours are the candidates and no depth has to be set.
-Where groups of similar documents lie mingled, a second pass also looks past
-the members of a document's own group. Each row carries four bits of every
-MinHash value and the size of the set, which tell neighbours that are too
-unlike right where they stand. A neighbour becomes a link only after both
-whole shingle sets are compared.
+Each row carries four bits of every MinHash value and the size of the set,
+which tell neighbours that are too unlike right where they stand. A neighbour
+becomes a link only after both whole shingle sets are compared.
+
+What neighbours miss is found exactly. All sets are put in one order, rare
+shingles first. Two sets that overlap enough must share a shingle near the
+front of both, so a join on the fronts finds every pair that is left. Pages
+made from one template have enough rare shingles of their own to fill their
+fronts, and don't meet there.
 
 Documents with equal sets are one item from the start. Of the candidates
 within a group of near duplicates only as many are compared as it takes to
-connect it: first the most similar partner of each document, then the best
-pair between any two groups found so far, then all that still lie between
-groups. Every document ends up with those that it can reach through links.
+connect it: first the most similar partner of each document, then one pair
+between any two groups found so far, then all that still lie between groups. Every document ends up with those that it can reach through links.
 """
 
 from __future__ import annotations
@@ -33,8 +36,11 @@ from headway.sources.tables import broadcast_if_small
 TREES, DEPTH = 16, 8
 # Values of a prefix that two documents must share at least to be candidates.
 SHARED = 2
-# How far the second pass looks past a document in each tree.
-REACH = 16
+# Counters for how common shingles are, as a power of two. They set the order of
+# shingles, and with it the size of the exact search, but never its result.
+COUNTER_BITS = 22
+# Shingles that every set gives to the counters.
+SAMPLED = 16
 
 _RNG = np.random.default_rng(20)
 _XOR = _RNG.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
@@ -55,11 +61,17 @@ def _signatures(size: int):
                         signature[full, k] = np.minimum.reduceat((low ^ _XOR[k]) * _ODD[k], offsets[full])
                     finger[0, full] = np.add.reduceat(sets, offsets[full])
                     finger[1, full] = np.add.reduceat(words.mixed(sets), offsets[full])
+                # MinHash values would name the same few shingles of a template in all its pages.
+                counters = np.zeros((len(n), SAMPLED), "<u4")
+                for k in range(SAMPLED if len(full) else 0):
+                    at = words.mixed(finger[0, full] + np.uint64(k)) % n[full].astype(np.uint64)
+                    counters[full, k] = sets[offsets[full] + at.astype(np.int64)] >> np.uint64(64 - COUNTER_BITS)
                 ids = batch.column(0).slice(first, len(n))
                 yield pa.record_batch(
                     [ids, pa.array(n), pa.array(finger[0].view(np.int64)), pa.array(finger[1].view(np.int64)),
-                     pa.array([row.tobytes() for row in signature], pa.binary())],
-                    names=["doc_id", "n_shingles", "f1", "f2", "signature"])
+                     pa.array([row.tobytes() for row in signature], pa.binary()),
+                     pa.array([row.tobytes() for row in counters], pa.binary())],
+                    names=["doc_id", "n_shingles", "f1", "f2", "signature", "counters"])
     return run
 
 
@@ -151,6 +163,84 @@ def candidates(signatures: DataFrame, percent: int, reach: int = 1) -> DataFrame
     return common.store(pairs.groupBy(*ends).agg(F.max("likely").alias("likely")), "candidates")
 
 
+def _sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        counter, n = np.unique(np.frombuffer(b"".join(frame["counters"]), "<u4"), return_counts=True)
+        yield pd.DataFrame({"counter": counter.astype(np.int32), "n": n})
+
+
+def commonness(signatures: DataFrame) -> np.ndarray:
+    """For each counter the magnitude of its count over a few shingles of every set; its size does not depend on the table."""
+    counts = signatures.select("counters").mapInPandas(_sampled, "counter int, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).where("n > 1").select("counter", F.ceil(F.log2("n")).cast("int").alias("level")).toArrow()
+    out = np.zeros(1 << COUNTER_BITS, np.uint8)
+    out[counts.column("counter").to_numpy()] = counts.column("level").to_numpy()
+    return out
+
+
+def _fronts(size: int, percent: int, levels):
+    """The rarest shingles of each set, as many as a set of any size that overlaps enough must meet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, parts = (batch.column(k).to_numpy() for k in (0, 1))
+            for first, sets, offsets in words.shingle_sets(batch.column(2), size):
+                n = np.diff(offsets)
+                row = np.repeat(np.arange(len(n)), n)
+                # Sets are sorted by hash, which stays the order among equally common shingles.
+                level = levels.value[(sets >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                sets = sets[np.argsort(row << 8 | level, kind="stable")]
+                place = np.arange(len(sets)) - offsets[row]
+                front = place <= n[row] * (100 - percent) // 100
+                row = row[front]
+                yield pa.record_batch(
+                    [pa.array(sets[front].view(np.int64)), pa.array(ids[first + row]), pa.array(parts[first + row]),
+                     pa.array(n[row].astype(np.int32)), pa.array((n[row] - place[front]).astype(np.int32))],
+                    names=["shingle", "doc_id", "part", "n", "rest"])
+    return run
+
+
+def _meet(percent: int, one_rest: str, two_rest: str, one_n: str, two_n: str) -> F.Column:
+    """Whether sets can overlap enough if the first shingle that they share has so many from there on."""
+    return F.expr(f"{100 + percent} * least({one_rest}, {two_rest}) >= {percent} * ({one_n} + {two_n})")
+
+
+def _in_short_front(percent: int) -> F.Column:
+    """Whether a shingle stands where a set must meet every set that is not smaller."""
+    return F.expr(f"n - rest <= n * {100 - percent} div {100 + percent}")
+
+
+def meetings(fronts: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, p, q, a, b)``: parts whose sets may overlap enough by a shingle, and a document of each.
+
+    Every part has one row for each shingle, however many of its documents have it.
+    """
+    short = _in_short_front(percent)
+    parts = fronts.groupBy("shingle", "part").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"), F.max(short).alias("short"),
+        F.max_by("doc_id", F.struct("rest", "doc_id")).alias("doc_id"))
+    # Most shingles belong to one part alone and go before the join.
+    shared = parts.groupBy("shingle").agg(F.count("*").alias("parts"), F.max("short").alias("any")).where("parts > 1 and any")
+    parts = common.store(parts.join(shared.select("shingle"), "shingle", "left_semi"), "shared-shingles")
+    one, two = parts.where("short").alias("one"), parts.alias("two")
+    near = (F.expr(f"one.shingle = two.shingle and one.part <> two.part and one.least <= two.most "
+                   f"and 100 * one.most >= {percent} * two.least")
+            & _meet(percent, "one.rest", "two.rest", "one.least", "two.least"))
+    return common.store(one.join(two, near).select(
+        "one.shingle", F.col("one.part").alias("p"), F.col("two.part").alias("q"),
+        F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")), "meetings")
+
+
+def met(fronts: DataFrame, between: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents ``(a, b)`` that may overlap enough, for the ``(shingle, p, q)`` of ``between``."""
+    one = fronts.where(_in_short_front(percent)).select(
+        "shingle", F.col("part").alias("p"), F.col("doc_id").alias("x"), F.col("n").alias("n_x"), F.col("rest").alias("rest_x"))
+    two = fronts.select(
+        "shingle", F.col("part").alias("q"), F.col("doc_id").alias("y"), F.col("n").alias("n_y"), F.col("rest").alias("rest_y"))
+    pairs = between.join(one, ["shingle", "p"]).join(two, ["shingle", "q"]).where(
+        F.expr(f"n_x <= n_y and 100 * n_x >= {percent} * n_y") & _meet(percent, "rest_x", "rest_y", "n_x", "n_y"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _compared(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +267,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     component_id`` (the smallest ``doc_id`` it reaches) and ``kept``.
     """
     found = common.store(docs.select("doc_id", "text").mapInArrow(
-        _signatures(shingle), "doc_id long, n_shingles long, f1 long, f2 long, signature binary"), "signatures")
+        _signatures(shingle), "doc_id long, n_shingles long, f1 long, f2 long, signature binary, counters binary"), "signatures")
     same = found.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"))
     items = found.join(same.select(F.col("first_id").alias("doc_id")), "doc_id")
 
@@ -202,16 +292,25 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     links = confirmed(compared)
     groups = common.connected(links)
 
-    far = candidates(items.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "signature", "n_shingles", F.coalesce("component", "doc_id").alias("part")), percent, REACH)
-    left = near.join(compared, ["a", "b"], "left_anti").join(apart(near, groups), ["p", "q"]).select(
-        "a", "b", F.least("p_group", "q_group").alias("p"), F.greatest("p_group", "q_group").alias("q"), "likely")
-    pairs = common.store(far.select(left.columns).union(left), "open-pairs")
-    compared = common.store(pairs.groupBy("p", "q").agg(best).select("best.a", "best.b").distinct(), "compared")
-    links = links.union(confirmed(compared))
+    # One pair between any two groups: the likeliest neighbours, and the documents that meet earliest.
+    left = near.join(compared, ["a", "b"], "left_anti").join(apart(near, groups), ["p", "q"])
+    left = left.groupBy(F.least("p_group", "q_group"), F.greatest("p_group", "q_group")).agg(best).select("best.a", "best.b")
+    levels = docs.sparkSession.sparkContext.broadcast(commonness(items))
+    parts = items.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    fronts = common.store(docs.select("doc_id", "text").join(broadcast_if_small(common.store(parts, "parts")), "doc_id").select(
+        "doc_id", "part", "text").mapInArrow(_fronts(shingle, percent, levels),
+                                             "shingle long, doc_id long, part long, n int, rest int"), "fronts")
+    meeting = meetings(fronts, percent)
+    first = meeting.groupBy(F.least("p", "q"), F.greatest("p", "q")).agg(F.min(F.struct("a", "b")).alias("one")).select("one.a", "one.b")
+    pairs = common.store(left.union(first).distinct().join(compared, ["a", "b"], "left_anti"), "pairs-of-groups")
+    compared = compared.union(pairs)
+    links = links.union(confirmed(pairs))
     groups = common.connected(links)
-    rest = pairs.join(apart(pairs, groups), ["p", "q"], "left_semi").join(compared, ["a", "b"], "left_anti")
-    links = links.union(confirmed(common.store(rest.select("a", "b").distinct(), "compared")))
+
+    between = meeting.join(apart(meeting, groups).select("p", "q"), ["p", "q"]).select("shingle", "p", "q")
+    rest = common.store(met(fronts, between, percent).join(compared, ["a", "b"], "left_anti"), "open-pairs")
+    links = links.union(confirmed(rest))
     groups = common.connected(links)
 
     roots = same.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(

@@ -54,5 +54,25 @@ def test_equals_all_pairs(spark, size, percent):
     assert got == want
 
 
+def test_pages_of_one_template_just_below_the_limit(spark):
+    """Many made-up pages overlap by 0.82; planted pairs among them by a little more than 0.85."""
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(270)]
+    own = iter(range(10**9))
+    page = lambda: template + [f"u{next(own)}" for _ in range(32)]
+    texts = [page() for _ in range(1500)]
+    planted = {}
+    for i in rng.sample(range(1500), 100):
+        # 25 of some 300 shingles differ on each side.
+        planted[len(texts)] = i
+        texts.append(texts[i][:-23] + [f"u{next(own)}" for _ in range(23)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    one, two = (shingles(" ".join(texts[i]), 3) for i in next(iter(planted.items())))
+    other = shingles(" ".join(texts[0 if 0 not in planted.values() else 1]), 3)
+    assert 0.85 <= len(one & two) / len(one | two) < 0.87 and 0.79 < len(one & other) / len(one | other) < 0.85
+    got = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, 3, 85).collect()}
+    assert got == {i: planted.get(i, i) for i in range(len(texts))}
+
+
 def test_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
