@@ -209,25 +209,42 @@ def _in_short_front(percent: int) -> F.Column:
     return F.expr(f"n - rest <= n * {100 - percent} div {100 + percent}")
 
 
+def between_parts(fronts: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``fronts`` whose shingle may link documents of different parts; most shingles belong to one alone."""
+    shared = fronts.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                           F.max(_in_short_front(percent)).alias("any")).where("low < high and any")
+    return common.store(fronts.join(shared.select("shingle"), "shingle", "left_semi"), "shared-shingles")
+
+
+def hubs(fronts: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: documents with the one that has their shingle earliest, once for any two parts.
+
+    There are no more of them than rows, so dense regions are connected before all their pairs are looked at.
+    """
+    hub = fronts.where(_in_short_front(percent)).groupBy("shingle").agg(
+        F.max_by(F.struct("doc_id", "part", "n", "rest"), F.struct("rest", "doc_id")).alias("hub"))
+    pairs = fronts.join(hub, "shingle").where(
+        F.expr(f"part <> hub.part and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
+        & _meet(percent, "rest", "hub.rest", "n", "hub.n"))
+    return pairs.groupBy(F.least("part", "hub.part"), F.greatest("part", "hub.part")).agg(
+        F.min(F.struct(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))).alias("one")
+    ).select("one.a", "one.b")
+
+
 def meetings(fronts: DataFrame, percent: int) -> DataFrame:
-    """``(shingle, p, q, a, b)``: parts whose sets may overlap enough by a shingle, and a document of each.
+    """``(shingle, p, q)``: parts whose sets may overlap enough by a shingle.
 
     Every part has one row for each shingle, however many of its documents have it.
     """
-    short = _in_short_front(percent)
-    parts = fronts.groupBy("shingle", "part").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"), F.max(short).alias("short"),
-        F.max_by("doc_id", F.struct("rest", "doc_id")).alias("doc_id"))
-    # Most shingles belong to one part alone and go before the join.
-    shared = parts.groupBy("shingle").agg(F.count("*").alias("parts"), F.max("short").alias("any")).where("parts > 1 and any")
-    parts = common.store(parts.join(shared.select("shingle"), "shingle", "left_semi"), "shared-shingles")
+    parts = common.store(fronts.groupBy("shingle", "part").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"),
+        F.max(_in_short_front(percent)).alias("short")), "parts-by-shingle")
     one, two = parts.where("short").alias("one"), parts.alias("two")
     near = (F.expr(f"one.shingle = two.shingle and one.part <> two.part and one.least <= two.most "
                    f"and 100 * one.most >= {percent} * two.least")
             & _meet(percent, "one.rest", "two.rest", "one.least", "two.least"))
-    return common.store(one.join(two, near).select(
-        "one.shingle", F.col("one.part").alias("p"), F.col("two.part").alias("q"),
-        F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")), "meetings")
+    return common.store(one.join(two, near).select("one.shingle", F.col("one.part").alias("p"), F.col("two.part").alias("q")),
+                        "meetings")
 
 
 def met(fronts: DataFrame, between: DataFrame, percent: int) -> DataFrame:
@@ -285,6 +302,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
         ends = pairs.select("p", "q").distinct().join(gp, "p", "left").join(gq, "q", "left")
         return ends.select("p", "q", *[F.coalesce(f"{x}_group", x).alias(f"{x}_group") for x in "pq"]).where("p_group <> q_group")
 
+    def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """Rows with the group of their document as ``part``."""
+        return rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "part", F.coalesce("component", "doc_id")).drop("component")
+
     best = F.max(F.struct("likely", "a", "b")).alias("best")
     near = candidates(items.select("doc_id", "signature", "n_shingles", F.col("doc_id").alias("part")), percent)
     both = near.select(F.col("a").alias("u"), "a", "b", "likely").union(near.select(F.col("b"), "a", "b", "likely"))
@@ -292,24 +314,22 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     links = confirmed(compared)
     groups = common.connected(links)
 
-    # One pair between any two groups: the likeliest neighbours, and the documents that meet earliest.
+    # One pair between any two groups: the likeliest neighbours, and documents that share a rare shingle.
     left = near.join(compared, ["a", "b"], "left_anti").join(apart(near, groups), ["p", "q"])
     left = left.groupBy(F.least("p_group", "q_group"), F.greatest("p_group", "q_group")).agg(best).select("best.a", "best.b")
     levels = docs.sparkSession.sparkContext.broadcast(commonness(items))
-    parts = items.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    fronts = common.store(docs.select("doc_id", "text").join(broadcast_if_small(common.store(parts, "parts")), "doc_id").select(
+    parts = common.store(in_groups(items.select("doc_id"), groups), "parts")
+    fronts = common.store(docs.select("doc_id", "text").join(broadcast_if_small(parts), "doc_id").select(
         "doc_id", "part", "text").mapInArrow(_fronts(shingle, percent, levels),
                                              "shingle long, doc_id long, part long, n int, rest int"), "fronts")
-    meeting = meetings(fronts, percent)
-    first = meeting.groupBy(F.least("p", "q"), F.greatest("p", "q")).agg(F.min(F.struct("a", "b")).alias("one")).select("one.a", "one.b")
-    pairs = common.store(left.union(first).distinct().join(compared, ["a", "b"], "left_anti"), "pairs-of-groups")
+    shared = between_parts(fronts, percent)
+    pairs = common.store(left.union(hubs(shared, percent)).distinct().join(compared, ["a", "b"], "left_anti"), "pairs-of-groups")
     compared = compared.union(pairs)
     links = links.union(confirmed(pairs))
     groups = common.connected(links)
 
-    between = meeting.join(apart(meeting, groups).select("p", "q"), ["p", "q"]).select("shingle", "p", "q")
-    rest = common.store(met(fronts, between, percent).join(compared, ["a", "b"], "left_anti"), "open-pairs")
+    shared = between_parts(in_groups(shared.drop("part"), groups), percent)
+    rest = common.store(met(shared, meetings(shared, percent), percent).join(compared, ["a", "b"], "left_anti"), "open-pairs")
     links = links.union(confirmed(rest))
     groups = common.connected(links)
 
