@@ -237,8 +237,9 @@ def _shards(window: int):
                 if len(frame):
                     yield found(pd.concat(held, ignore_index=True))
                     held, size = [], 0
-            held.append(frame)
-            size += int(frame["text"].str.len().sum())
+            if len(frame):
+                held.append(frame)
+                size += int(frame["text"].str.len().sum())
         if held and size:
             yield found(pd.concat(held, ignore_index=True))
     return run

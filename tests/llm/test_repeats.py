@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from headway.llm import repeats
@@ -74,3 +75,18 @@ def test_suffix_array_and_common_prefixes():
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_an_anchor_may_fill_several_batches(monkeypatch):
+    """Rows of one anchor that go on over whole batches after the shard is full are still searched together."""
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 500)
+    rng = random.Random(5)
+    text = lambda: rng.randbytes(300)
+    passage = rng.randbytes(250)
+    texts = [text() for _ in range(12)]
+    texts[0], texts[9] = passage + texts[0], texts[9] + passage
+    rows = pd.DataFrame({"anchor": [7] * 10 + [8] * 2, "shard": 0, "shards": 1, "whole": False,
+                         "doc_id": range(12), "first": 0, "text": texts})
+    batches = [rows.iloc[i:i + 2] for i in range(0, 12, 2)]
+    found = pd.concat(repeats._shards(200)(iter(batches)))
+    assert sorted(zip(found["doc_id"], found["first"], found["last"])) == [(0, 0, 50), (9, 300, 350)]
