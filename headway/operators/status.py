@@ -154,7 +154,9 @@ def line_status_change_impact(arrivals: DataFrame, statuses: DataFrame, window_s
     ``[change, change + 1 h)``: counts, completed share and median drift of
     completed arrivals.
     """
-    changes, near = _changes_and_nearby_arrivals(arrivals, statuses, window_seconds)
+    # A line's arrivals of one hour in one task: every change then gets its counts from a few tasks and not from all.
+    together = arrivals.repartition("line_id", F.floor(F.unix_micros("last_event_seen") / _HOUR_US))
+    changes, near = _changes_and_nearby_arrivals(together, statuses, window_seconds)
     delay = F.when(F.col("completed"), F.col("delay_s"))
     stats = (near.groupBy("_line", "change_at", "_side")
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("c"),
