@@ -13,6 +13,10 @@ front of both, so a join on the fronts finds every pair that is left. Pages
 made from one template have enough rare shingles of their own to fill their
 fronts, and don't meet there.
 
+Each set also has a short row of parity bits. Where those of two sets differ,
+the sets do too, so most unlike candidates go without their texts being moved,
+and none that overlaps enough is lost.
+
 Documents with equal sets are one item from the start. Of the candidates
 within a group of near duplicates only as many are compared as it takes to
 connect it: first the most similar partner of each document, then one pair
@@ -47,6 +51,28 @@ _XOR = _RNG.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
 _ODD = _RNG.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
 
 
+def _parities(sets: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Two to four bits for each shingle of a set, set where an odd number of its shingles fall."""
+    n = np.diff(offsets)
+    size = np.where(n > 0, np.maximum(64, 1 << np.ceil(np.log2(np.maximum(2 * n, 1))).astype(np.int64)), 0)
+    at = np.concatenate([[0], np.cumsum(size)])
+    place = np.repeat(at[:-1], n) + (sets & np.repeat(size - 1, n).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=at[-1]) & 1
+    bits = np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+    return [bits[i:j] for i, j in zip((at[:-1] // 8).tolist(), (at[1:] // 8).tolist())]
+
+
+def _differ(one: bytes, two: bytes) -> int:
+    """How many shingles at least are in just one of the sets with these parities."""
+    if len(one) > len(two):
+        one, two = two, one
+    x, y, size = int.from_bytes(one, "little"), int.from_bytes(two, "little"), 8 * len(two)
+    while one and size > 8 * len(one):
+        size //= 2
+        y = y >> size ^ y & (1 << size) - 1
+    return (x ^ y).bit_count()
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,8 +96,9 @@ def _signatures(size: int):
                 yield pa.record_batch(
                     [ids, pa.array(n), pa.array(finger[0].view(np.int64)), pa.array(finger[1].view(np.int64)),
                      pa.array([row.tobytes() for row in signature], pa.binary()),
-                     pa.array([row.tobytes() for row in counters], pa.binary())],
-                    names=["doc_id", "n_shingles", "f1", "f2", "signature", "counters"])
+                     pa.array([row.tobytes() for row in counters], pa.binary()),
+                     pa.array(_parities(sets, offsets), pa.binary())],
+                    names=["doc_id", "n_shingles", "f1", "f2", "signature", "counters", "parity"])
     return run
 
 
@@ -258,6 +285,23 @@ def met(fronts: DataFrame, between: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def _close(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two, n = (batch.column(k).to_pylist() for k in (2, 3, 4))
+            close = [(100 + percent) * _differ(x, y) <= (100 - percent) * both for x, y, both in zip(one, two, n)]
+            yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(close, pa.bool_()))
+    return run
+
+
+def possible(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` without those whose parities already show that the sets overlap too little."""
+    one, two = (signatures.select(F.col("doc_id").alias(x), F.col("parity").alias(f"{x}_parity"), F.col("n_shingles").alias(f"{x}_n"))
+                for x in "ab")
+    return common.store(pairs.join(one, "a").join(two, "b").select("a", "b", "a_parity", "b_parity", F.expr("a_n + b_n"))
+                        .mapInArrow(_close(percent), "a long, b long"), "possible")
+
+
 def _compared(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,12 +328,13 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     component_id`` (the smallest ``doc_id`` it reaches) and ``kept``.
     """
     found = common.store(docs.select("doc_id", "text").mapInArrow(
-        _signatures(shingle), "doc_id long, n_shingles long, f1 long, f2 long, signature binary, counters binary"), "signatures")
+        _signatures(shingle), "doc_id long, n_shingles long, f1 long, f2 long, signature binary, counters binary, parity binary"), "signatures")
     same = found.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"))
     items = found.join(same.select(F.col("first_id").alias("doc_id")), "doc_id")
 
     def confirmed(some: DataFrame) -> DataFrame:
         """The pairs whose whole sets overlap enough."""
+        some = possible(some, found, percent)
         wanted = some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct()
         texts = common.store(docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id"), "compared-texts")
         one, two = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")

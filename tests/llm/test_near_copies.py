@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from headway.llm import near_copies
@@ -74,5 +75,25 @@ def test_pages_of_one_template_just_below_the_limit(spark):
     assert got == {i: planted.get(i, i) for i in range(len(texts))}
 
 
+def test_texts_of_unlike_pairs_stay_where_they_are(spark):
+    """Made-up sets of many sizes: none that overlaps enough is left out, and hardly any that clearly doesn't stays."""
+    rng = random.Random(9)
+    rows, pairs, overlap = [], [], {}
+    for k in range(400):
+        n = rng.choice([1, 5, 40, 127, 129, 500, 2100])
+        one = {rng.getrandbits(64) for _ in range(n)}
+        two = set(sorted(one)[rng.randint(0, n // 3):]) | {rng.getrandbits(64) for _ in range(rng.randint(0, n // 8))}
+        sets = np.array(sorted(one) + sorted(two), np.uint64)
+        bits = near_copies._parities(sets, np.array([0, len(one), len(sets)]))
+        rows += [(2 * k, len(one), bits[0]), (2 * k + 1, len(two), bits[1])]
+        pairs.append((2 * k, 2 * k + 1))
+        overlap[2 * k] = n, len(one & two) / len(one | two)
+    left = {r.a for r in near_copies.possible(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(
+        rows, "doc_id long, n_shingles int, parity binary"), 85).collect()}
+    assert {a for a, (_, share) in overlap.items() if share >= 0.85} <= left
+    unlike = {a for a, (n, share) in overlap.items() if n >= 127 and share < 0.8}
+    assert len(unlike) > 50 and len(unlike & left) < len(unlike) / 20
+
+
 def test_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
